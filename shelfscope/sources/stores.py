@@ -233,3 +233,20 @@ def read_report_store(
     spark: SparkSession, path: str, keep_rank: bool, fmt: str = "parquet", options: Mapping[str, str] | None = None
 ) -> DataFrame:
     return read_store(spark, path, report_store_schema(keep_rank), fmt, options)
+
+
+# Inferred CSV reads: headed, RFC quoting, records may span lines.
+CSV_INFER_OPTIONS = {"header": "true", "inferSchema": "true", "escape": '"', "multiLine": "true"}
+
+
+def read_csv_inferred(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Read a directory of headed CSV files as one table, inferring column types from the data.
+
+    Inference takes an extra pass over the files and depends on the data (a
+    column of digits becomes a number and loses leading zeros), so the
+    pipeline itself reads its stores with fixed schemas; this reader is for
+    exploring files of unknown shape.
+    """
+    opts = dict(CSV_INFER_OPTIONS)
+    opts.update(options or {})
+    return spark.read.options(**opts).csv(path)

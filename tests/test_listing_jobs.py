@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import assert_same_rows, spark_rows, sql_rows
+from checking import assert_same_rows, spark_rows, sql_rows
 
 from shelfscope.plans import listings as L
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, spark_rows, sql_rows
+from checking import assert_same_rows, spark_rows, sql_rows
 
 from shelfscope.plans import store as S
 
@@ -49,7 +49,7 @@ def test_reports_have_full_rows_where_no_ties(spark, small_dir):
     unique = {k for k, n in counts.items() if n == 1}
     a = [r for r in actual.rows if key(r, actual.columns) in unique]
     e = [r for r in expected.rows if key(r, expected.columns) in unique]
-    from conftest import Rows
+    from checking import Rows
 
     assert_same_rows(Rows(actual.columns, a), Rows(expected.columns, e))
 
