@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscope.schema import EXTRACT_SCHEMA, LISTING_SCHEMA
+from shelfscope.session import path_exists
 
 # Headed CSV with RFC quoting (a quote inside a quoted field is doubled).
 CSV_WRITE_OPTIONS = {"header": "true", "escape": '"'}
@@ -146,12 +147,14 @@ def replace_categories(
 
     ``present`` are the slugs that have rows; every other requested slug is
     cleared, so a category without new rows disappears.  Other categories
-    stay as they are.
+    stay as they are.  A store written for the first time has nothing to clear.
     """
     present = set(present)
+    existed = path_exists(spark, path)
     write_partitions(rows.select(*EXTRACT_SCHEMA.fieldNames()), path, ["category_slug"], fmt, options)
-    empty = [(s,) for s in sorted(set(slugs) - present)]
-    clear_partitions(spark, path, EXTRACT_SCHEMA, ["category_slug"], empty, fmt, options)
+    if existed:
+        empty = [(s,) for s in sorted(set(slugs) - present)]
+        clear_partitions(spark, path, EXTRACT_SCHEMA, ["category_slug"], empty, fmt, options)
 
 
 def rebuild_store(rows: DataFrame, path: str, fmt: str = "parquet", options: Mapping[str, str] | None = None) -> None:
@@ -223,10 +226,12 @@ def publish_reports(
     )
     if fmt == "csv" and options is None:
         options = CSV_WRITE_OPTIONS
+    existed = path_exists(spark, path)
     write_partitions(ordered, path, REPORT_PARTITIONS, fmt, options)
-    present = set(present)
-    empty = [(s, r) for s in sorted(set(processed_slugs)) for r in report_names if (s, r) not in present]
-    clear_partitions(spark, path, schema, REPORT_PARTITIONS, empty, fmt, options)
+    if existed:
+        present = set(present)
+        empty = [(s, r) for s in sorted(set(processed_slugs)) for r in report_names if (s, r) not in present]
+        clear_partitions(spark, path, schema, REPORT_PARTITIONS, empty, fmt, options)
 
 
 def read_report_store(
