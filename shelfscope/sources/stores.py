@@ -38,14 +38,29 @@ def _sql_str(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def clustered(rows: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Rows grouped by their output partition before a partitioned write.
+
+    Without this every task writes one file per partition it meets, so a
+    large input gives tasks x partitions small files.  The ``rebalance`` hint
+    shuffles rows by the partition columns and lets adaptive execution split
+    a partition that is too large (a category holding a third of the rows
+    is written by many tasks) and merge small ones.
+    """
+    return rows.hint("rebalance", *partition_cols)
+
+
 def write_partitions(
     rows: DataFrame,
     path: str,
     partition_cols: Sequence[str],
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
+    cluster: bool = True,
 ) -> None:
     """Replace the partitions of ``path`` that ``rows`` has rows for; keep the rest."""
+    if cluster:
+        rows = clustered(rows, partition_cols)
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -118,7 +133,13 @@ def write_raw_layer(rows: DataFrame, path: str, replace_all: bool) -> None:
     """
     rows = rows.select(*RAW_LAYER_SCHEMA.fieldNames())
     if replace_all:
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("file_id").parquet(path)
+        (
+            clustered(rows, ["file_id"])
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("file_id")
+            .parquet(path)
+        )
     else:
         write_partitions(rows, path, ["file_id"])
 
@@ -160,7 +181,7 @@ def replace_categories(
 def rebuild_store(rows: DataFrame, path: str, fmt: str = "parquet", options: Mapping[str, str] | None = None) -> None:
     """Replace the whole extract store, dropping categories no longer present."""
     (
-        rows.select(*EXTRACT_SCHEMA.fieldNames())
+        clustered(rows.select(*EXTRACT_SCHEMA.fieldNames()), ["category_slug"])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .options(**dict(options or {}))
@@ -227,7 +248,7 @@ def publish_reports(
     if fmt == "csv" and options is None:
         options = CSV_WRITE_OPTIONS
     existed = path_exists(spark, path)
-    write_partitions(ordered, path, REPORT_PARTITIONS, fmt, options)
+    write_partitions(ordered, path, REPORT_PARTITIONS, fmt, options, cluster=False)
     if existed:
         present = set(present)
         empty = [(s, r) for s in sorted(set(processed_slugs)) for r in report_names if (s, r) not in present]
