@@ -12,8 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings every job relies on: UTC timestamps, adaptive execution with skew
-# splitting, and partial top-k before shuffles.
+# Settings for sessions this library builds itself: UTC timestamps, adaptive
+# execution with skew splitting, partition values kept as text.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -38,15 +38,12 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
     return builder.getOrCreate()
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Set the runtime SQL settings the jobs rely on for this session."""
-    for key, value in SESSION_DEFAULTS.items():
-        spark.conf.set(key, value)
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored at ``data_dir/name.parquet``."""
-    apply_defaults(spark)
+    """Read the Parquet table ``name`` stored at ``data_dir/name.parquet``.
+
+    The caller's session settings are left as they are: writes set their own
+    overwrite mode and store reads pass their schema.
+    """
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
