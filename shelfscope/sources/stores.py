@@ -160,20 +160,20 @@ def replace_categories(
     rows: DataFrame,
     path: str,
     slugs: Iterable[str],
-    present: Iterable[str],
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> None:
     """Replace the categories ``slugs`` of the extract store at ``path`` with ``rows``.
 
-    ``present`` are the slugs that have rows; every other requested slug is
-    cleared, so a category without new rows disappears.  Other categories
-    stay as they are.  A store written for the first time has nothing to clear.
+    Every requested slug without rows is cleared, so a category without new
+    rows disappears; other categories stay as they are.  A store written for
+    the first time has nothing to clear; otherwise a pre-pass over the slug
+    column finds which requested categories have rows.
     """
-    present = set(present)
     existed = path_exists(spark, path)
     write_partitions(rows.select(*EXTRACT_SCHEMA.fieldNames()), path, ["category_slug"], fmt, options)
     if existed:
+        present = set(distinct_values(rows, "category_slug"))
         empty = [(s,) for s in sorted(set(slugs) - present)]
         clear_partitions(spark, path, EXTRACT_SCHEMA, ["category_slug"], empty, fmt, options)
 
