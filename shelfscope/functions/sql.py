@@ -1,9 +1,9 @@
-"""SQL fragments shared by the reference SQL of the jobs.
+"""SQL fragments shared by the result statements of the jobs.
 
-The reference SQL states what a job returns in plain SQL over the input
-tables, so tests can check the Spark plan against an independent engine
-(DuckDB).  These fragments keep the score and the cleaning rule identical
-across those statements.
+Next to each job is a SQL statement saying what it returns, in plain SQL
+over the input tables, so tests can check the Spark plan against an
+independent engine (DuckDB).  These fragments keep the score and the
+cleaning rule identical across those statements.
 """
 
 from __future__ import annotations

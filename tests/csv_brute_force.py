@@ -69,7 +69,7 @@ def valid(text_lines: list[str]) -> bool:
 
 
 def open_record(text: str) -> bool:
-    """Records whose values the contracts leave open: backslash quotes or unbalanced quotes."""
+    """Records whose values are not pinned down: backslash quotes or unbalanced quotes."""
     return '\\"' in text or text.count('"') % 2 == 1
 
 

@@ -47,7 +47,7 @@ def test_job_matches_sql(spark, small_dir, odd_dir, job, sql, cols, which):
 
 
 def test_latest_listings_keeps_one_latest_row_per_product(spark, odd_dir):
-    # No reference SQL: rows tied on the latest capture may be returned in
+    # No result SQL: rows tied on the latest capture may be returned in
     # any order, so check the defining properties instead.
     got = spark_rows(L.latest_listings_job(spark, odd_dir))
     raw = sql_rows(odd_dir, "SELECT * FROM listings WHERE asin IS NOT NULL")
