@@ -8,9 +8,9 @@ Per micro-batch:
 2. ``applyInPandasWithState`` merges those candidates with each category's
    list kept in the state store (at most k rows per category) and emits the
    new list of every category that changed.
-3. The emitted lists are written under the batch id, so a replayed batch
-   rewrites the same files.  The current list of a category is its newest
-   written version.
+3. The emitted lists replace those categories' partitions of the list
+   table (dynamic partition overwrite), so a replayed batch rewrites the
+   same partitions and the table never grows beyond k rows per category.
 
 State and progress live in the checkpoint, so a restart continues from the
 last committed batch and ends with the same lists.  The top-k of a union is
@@ -24,7 +24,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -107,11 +107,26 @@ def live_top_sellers(stream: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
     )
 
 
-def write_list_versions(lists_path: str):
-    """A ``foreachBatch`` function writing a batch's updated lists under its batch id."""
+def list_key(name: Column) -> Column:
+    """Directory key of a category's list: ``k`` and the hex of its name.
+
+    Exact and reversible, safe in a path for any name (slashes, accents,
+    padding) and never empty, so every category gets its own partition.
+    """
+    return F.concat(F.lit("k"), F.hex(name))
+
+
+def write_lists(lists_path: str):
+    """A ``foreachBatch`` function replacing the lists of the categories a batch updated."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{lists_path}/batch_id={batch_id}")
+        (
+            batch.withColumn("list_key", list_key(F.col("categoryName")))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("list_key")
+            .parquet(lists_path)
+        )
 
     return run
 
@@ -124,7 +139,7 @@ def run_top_sellers_stream(
         live_top_sellers(stream, k)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(write_list_versions(lists_path))
+        .foreachBatch(write_lists(lists_path))
     )
     if available_now:
         query = writer.trigger(availableNow=True).start()
@@ -134,16 +149,9 @@ def run_top_sellers_stream(
 
 
 def current_lists(spark: SparkSession, lists_path: str) -> DataFrame:
-    """The newest written list of every category."""
-    versions = spark.read.schema(
-        T.StructType(list(LIST_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
-    ).parquet(lists_path)
-    newest = Window.partitionBy("categoryName")
-    return (
-        versions.withColumn("_newest", F.max("batch_id").over(newest))
-        .where(F.col("batch_id") == F.col("_newest"))
-        .select(*LIST_SCHEMA.fieldNames())
-    )
+    """The current list of every category."""
+    schema = T.StructType(list(LIST_SCHEMA.fields) + [T.StructField("list_key", T.StringType())])
+    return spark.read.schema(schema).parquet(lists_path).select(*LIST_SCHEMA.fieldNames())
 
 
 def top_sellers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
