@@ -52,42 +52,53 @@ STATE_SCHEMA = T.StructType([T.StructField("rows", T.StringType())])
 FIELD_NAMES = [n for n, _ in LIST_FIELDS]
 
 
-def _top(pdf: pd.DataFrame, k: int, by: list[str]) -> pd.DataFrame:
-    """The first k rows (of each group in ``by``) by purchases descending, then asin ascending."""
-    ordered = pdf.sort_values(["boughtInLastMonth", "asin"], ascending=[False, True], kind="mergesort")
-    if not by:
-        return ordered.head(k)
-    return ordered.groupby(by, sort=False, dropna=False).head(k)
-
-
 def partial_top_k(k: int = REPORT_SIZE):
-    """A ``mapInPandas`` function keeping at most k rows per category of one partition."""
+    """A ``mapInPandas`` function keeping at most k rows per category of one partition.
+
+    The returned function is self-contained (it closes over plain values
+    only), so Python workers need nothing beyond pandas to run it.
+    """
+    columns = CANDIDATE_SCHEMA.fieldNames()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = pd.DataFrame(columns=CANDIDATE_SCHEMA.fieldNames())
+        kept = None
         for pdf in batches:
-            if len(pdf):
-                kept = _top(pd.concat([kept, pdf], ignore_index=True) if len(kept) else pdf, k, ["categoryName"])
-        if len(kept):
-            yield kept[CANDIDATE_SCHEMA.fieldNames()]
+            if not len(pdf):
+                continue
+            both = pdf if kept is None else pd.concat([kept, pdf], ignore_index=True)
+            ordered = both.sort_values(["boughtInLastMonth", "asin"], ascending=[False, True], kind="mergesort")
+            kept = ordered.groupby("categoryName", sort=False, dropna=False).head(k)
+        if kept is not None and len(kept):
+            yield kept[columns]
 
     return run
 
 
 def merge_lists(k: int = REPORT_SIZE):
-    """An ``applyInPandasWithState`` function: merge candidates into one category's kept list."""
+    """An ``applyInPandasWithState`` function: merge candidates into one category's kept list.
+
+    Self-contained like :func:`partial_top_k`.  The state holds the kept
+    list as JSON records.
+    """
+    fields = list(FIELD_NAMES)
+    out_columns = LIST_SCHEMA.fieldNames()
 
     def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        parts = [pdf[FIELD_NAMES] for pdf in batches if len(pdf)]
+        parts = [pdf[fields] for pdf in batches if len(pdf)]
         if state.exists:
-            parts.append(pd.DataFrame(json.loads(state.get[0]), columns=FIELD_NAMES))
-        merged = _top(pd.concat(parts, ignore_index=True), k, []) if parts else pd.DataFrame(columns=FIELD_NAMES)
+            parts.append(pd.DataFrame(json.loads(state.get[0]), columns=fields))
+        if parts:
+            merged = pd.concat(parts, ignore_index=True).sort_values(
+                ["boughtInLastMonth", "asin"], ascending=[False, True], kind="mergesort"
+            ).head(k)
+        else:
+            merged = pd.DataFrame(columns=fields)
         merged = merged.reset_index(drop=True)
         state.update((merged.to_json(orient="records"),))
         out = merged.copy()
         out.insert(0, "report_rank", range(1, len(out) + 1))
         out.insert(0, "categoryName", key[0])
-        yield out[LIST_SCHEMA.fieldNames()]
+        yield out[out_columns]
 
     return run
 
@@ -132,9 +143,20 @@ def write_lists(lists_path: str):
 
 
 def run_top_sellers_stream(
-    stream: DataFrame, lists_path: str, checkpoint_path: str, k: int = REPORT_SIZE, available_now: bool = True
+    stream: DataFrame,
+    lists_path: str,
+    checkpoint_path: str,
+    k: int = REPORT_SIZE,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ):
-    """Keep the lists at ``lists_path`` current; see :func:`current_lists` to read them."""
+    """Keep the lists at ``lists_path`` current; see :func:`current_lists` to read them.
+
+    ``state_partitions`` sets how many partitions hold the per-category state
+    when the query first starts (it is kept in the checkpoint afterwards).
+    A stream copies the session's settings when it starts, so the setting is
+    changed only for that moment and the caller's value is put back.
+    """
     writer = (
         live_top_sellers(stream, k)
         .writeStream.outputMode("update")
@@ -142,10 +164,19 @@ def run_top_sellers_stream(
         .foreachBatch(write_lists(lists_path))
     )
     if available_now:
-        query = writer.trigger(availableNow=True).start()
+        writer = writer.trigger(availableNow=True)
+    spark = stream.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(key, previous)
+    if available_now:
         query.awaitTermination()
-        return query
-    return writer.start()
+    return query
 
 
 def current_lists(spark: SparkSession, lists_path: str) -> DataFrame:
@@ -162,7 +193,8 @@ def top_sellers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "top_sellers_stream")
     schema = spark.read.parquet(f"{data_dir.rstrip('/')}/listings.parquet").schema
     stream = listing_stream(spark, data_dir, schema, file_glob="listings.parquet")
-    run_top_sellers_stream(stream, f"{out}/lists", f"{out}/checkpoint")
+    cores = spark.sparkContext.defaultParallelism
+    run_top_sellers_stream(stream, f"{out}/lists", f"{out}/checkpoint", state_partitions=cores)
     return current_lists(spark, f"{out}/lists")
 
 
