@@ -21,6 +21,7 @@ from shelfscope.schema import (
     BEST_INVESTMENTS,
     ENRICHED_COLUMNS,
     MIN_REVIEWS,
+    REPORT_NAMES,
     REPORT_SIZE,
     TOP_REVIEWS,
     TOP_SELLERS,
@@ -71,6 +72,17 @@ def top_k(
     return df.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)
 
 
+# Per report: the rows it ranks and the metric it ranks them by.
+def _report_rule(report: str, min_reviews: int) -> tuple[Column | None, Column]:
+    if report == TOP_SELLERS:
+        return F.col("boughtInLastMonth") > 0, F.col("boughtInLastMonth")
+    if report == TOP_REVIEWS:
+        return None, F.col("reviews")
+    if report == BEST_INVESTMENTS:
+        return F.col("reviews") >= min_reviews, F.col("value_score")
+    raise ValueError(f"unknown report {report!r}")
+
+
 def report_candidates(
     enriched: DataFrame, min_reviews: int = MIN_REVIEWS, reports: Sequence[str] | None = None
 ) -> DataFrame:
@@ -79,23 +91,19 @@ def report_candidates(
     ``Top100_seller`` takes rows bought at least once last month, ranked by
     purchases; ``Top100_reviews`` takes every row, ranked by reviews;
     ``Best_investments`` takes rows with at least ``min_reviews`` reviews,
-    ranked by the rounded score.  One scan feeds all three reports.
+    ranked by the rounded score.  Several reports share one scan through an
+    explode; a single report is a plain filter, which reaches the scan.
     """
-    wanted = set(reports or (TOP_SELLERS, TOP_REVIEWS, BEST_INVESTMENTS))
+    wanted = [r for r in (TOP_SELLERS, TOP_REVIEWS, BEST_INVESTMENTS) if r in set(reports or REPORT_NAMES)]
+    if len(wanted) == 1:
+        cond, metric = _report_rule(wanted[0], min_reviews)
+        rows = enriched if cond is None else enriched.where(cond)
+        return rows.withColumn("report", F.lit(wanted[0])).withColumn("_metric", metric.cast("double"))
     options = []
-    if TOP_SELLERS in wanted:
-        options.append(
-            F.when(
-                F.col("boughtInLastMonth") > 0,
-                _candidate(TOP_SELLERS, F.col("boughtInLastMonth")),
-            )
-        )
-    if TOP_REVIEWS in wanted:
-        options.append(_candidate(TOP_REVIEWS, F.col("reviews")))
-    if BEST_INVESTMENTS in wanted:
-        options.append(
-            F.when(F.col("reviews") >= min_reviews, _candidate(BEST_INVESTMENTS, F.col("value_score")))
-        )
+    for report in wanted:
+        cond, metric = _report_rule(report, min_reviews)
+        option = _candidate(report, metric)
+        options.append(option if cond is None else F.when(cond, option))
     picked = F.filter(F.array(*options), lambda c: c.isNotNull())
     return (
         enriched.select("*", F.explode(picked).alias("_cand"))
