@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.functions.sql import CLEAN_SQL, LISTING_COLUMNS_SQL, reports_sql
-from shelfscope.operators import catalog, cleaning, snapshot, topk
+from shelfscope.operators import catalog, cleaning, pricing, snapshot, topk
 from shelfscope.schema import BEST_INVESTMENTS, DEFAULT_CATEGORIES, ENRICHED_COLUMNS
 from shelfscope.session import read_table
 
@@ -206,3 +206,23 @@ WITH clean AS (SELECT * FROM listings WHERE categoryName IS NOT NULL AND {CLEAN_
 report AS ({reports_sql('clean', 'categoryName', (BEST_INVESTMENTS,))})
 SELECT {LISTING_COLUMNS_SQL}, value_score, reviews_rank, report_rank FROM report
 """
+
+
+def category_price_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category and price band of the clean snapshot: listings, rating, sales, best sellers."""
+    clean = cleaning.clean_products(listings(spark, data_dir), None)
+    return pricing.category_price_bands(clean)
+
+
+CATEGORY_PRICE_BANDS_SQL = f"""
+SELECT categoryName,
+  CASE WHEN price IS NULL OR isnan(price) THEN 'unknown'
+       WHEN price < 10 THEN '<10' WHEN price < 25 THEN '10-25' WHEN price < 50 THEN '25-50'
+       WHEN price < 100 THEN '50-100' WHEN price < 250 THEN '100-250' ELSE '>=250' END AS price_band,
+  count(*) AS listings,
+  avg(stars) FILTER (WHERE NOT isnan(stars)) AS mean_stars,
+  CAST(sum(boughtInLastMonth) AS BIGINT) AS total_bought,
+  count(*) FILTER (WHERE isBestSeller) AS bestsellers
+FROM listings WHERE categoryName IS NOT NULL AND {CLEAN_SQL}
+GROUP BY 1, 2
+"""
