@@ -13,14 +13,18 @@ def score_sql(stars: str = "stars", price: str = "price") -> str:
     """``round(stars / (price + 0.01), 2)`` rounded half up on the shortest decimal text.
 
     The quotient goes through its text into an exact decimal before
-    rounding, which is how Spark rounds a double; NaN and infinities pass
-    through unchanged.
+    rounding, which is how Spark rounds a double.  NaN and infinities have
+    no decimal form; the failed cast falls back to the quotient itself, so
+    they pass through unchanged.  No NaN test is used: over Parquet, DuckDB's
+    column statistics leave NaN out and would fold such a test to false.
     """
     q = f"({stars} / ({price} + CAST(0.01 AS DOUBLE)))"
-    return (
-        f"CASE WHEN isnan({q}) OR isinf({q}) THEN {q} "
-        f"ELSE CAST(round(TRY_CAST(CAST({q} AS VARCHAR) AS DECIMAL(38, 24)), 2) AS DOUBLE) END"
-    )
+    return f"coalesce(CAST(round(TRY_CAST(CAST({q} AS VARCHAR) AS DECIMAL(38, 24)), 2) AS DOUBLE), {q})"
+
+
+def is_nan_sql(x: str) -> str:
+    """True when ``x`` is NaN, tested on its text so column statistics cannot fold it."""
+    return f"(CAST({x} AS VARCHAR) IN ('nan', '-nan'))"
 
 
 # The listing validity rule; NaN compares above every number, null fails.

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.functions.sql import CLEAN_SQL, LISTING_COLUMNS_SQL, reports_sql
+from shelfscope.functions.sql import CLEAN_SQL, LISTING_COLUMNS_SQL, is_nan_sql, reports_sql
 from shelfscope.operators import catalog, cleaning, pricing, snapshot, topk
 from shelfscope.schema import BEST_INVESTMENTS, DEFAULT_CATEGORIES, ENRICHED_COLUMNS
 from shelfscope.session import read_table
@@ -118,11 +118,11 @@ def price_quantiles_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Exact quantiles at rank ceil(q * n); the approximation returns these exactly
 # while a category has fewer prices than the summary's accuracy.
-PRICE_QUANTILES_EXACT_SQL = """
+PRICE_QUANTILES_EXACT_SQL = f"""
 WITH p AS (
   SELECT categoryName, list_sort(list(price)) AS ps, count(*) AS n
   FROM listings
-  WHERE categoryName IS NOT NULL AND price IS NOT NULL AND NOT isnan(price) AND price > 0
+  WHERE categoryName IS NOT NULL AND price IS NOT NULL AND NOT {is_nan_sql('price')} AND price > 0
   GROUP BY categoryName
 )
 SELECT categoryName, n AS prices,
@@ -216,11 +216,11 @@ def category_price_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CATEGORY_PRICE_BANDS_SQL = f"""
 SELECT categoryName,
-  CASE WHEN price IS NULL OR isnan(price) THEN 'unknown'
+  CASE WHEN price IS NULL OR {is_nan_sql('price')} THEN 'unknown'
        WHEN price < 10 THEN '<10' WHEN price < 25 THEN '10-25' WHEN price < 50 THEN '25-50'
        WHEN price < 100 THEN '50-100' WHEN price < 250 THEN '100-250' ELSE '>=250' END AS price_band,
   count(*) AS listings,
-  avg(stars) FILTER (WHERE NOT isnan(stars)) AS mean_stars,
+  avg(stars) FILTER (WHERE NOT {is_nan_sql('stars')}) AS mean_stars,
   CAST(sum(boughtInLastMonth) AS BIGINT) AS total_bought,
   count(*) FILTER (WHERE isBestSeller) AS bestsellers
 FROM listings WHERE categoryName IS NOT NULL AND {CLEAN_SQL}

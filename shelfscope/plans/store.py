@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.functions.sql import LISTING_COLUMNS_SQL, reports_sql, score_sql
+from shelfscope.functions.sql import LISTING_COLUMNS_SQL, is_nan_sql, reports_sql, score_sql
 from shelfscope.operators import catalog, diff, enrichment, topk
 from shelfscope.schema import (
     BEST_INVESTMENTS,
@@ -127,11 +127,11 @@ def category_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.category_profile(extracts(spark, data_dir))
 
 
-CATEGORY_PROFILE_SQL = """
+CATEGORY_PROFILE_SQL = f"""
 SELECT category_slug, count(*) AS rows, count(DISTINCT asin) AS asins,
-  avg(stars) FILTER (WHERE NOT isnan(stars)) AS mean_stars,
-  min(price) FILTER (WHERE NOT isnan(price)) AS min_price,
-  max(price) FILTER (WHERE NOT isnan(price)) AS max_price,
+  avg(stars) FILTER (WHERE NOT {is_nan_sql('stars')}) AS mean_stars,
+  min(price) FILTER (WHERE NOT {is_nan_sql('price')}) AS min_price,
+  max(price) FILTER (WHERE NOT {is_nan_sql('price')}) AS max_price,
   CAST(sum(boughtInLastMonth) AS BIGINT) AS total_bought,
   count(*) FILTER (WHERE isBestSeller) AS bestsellers
 FROM category_extracts GROUP BY category_slug
