@@ -40,6 +40,13 @@ LISTING_COLUMNS_SQL = (
 )
 
 
+# Report order after the metric: product id, then the remaining listing fields.
+TIE_BREAK_SQL = (
+    "asin, title, imgUrl, productURL, stars, reviews, price, listPrice, "
+    "categoryName, isBestSeller, boughtInLastMonth"
+)
+
+
 def reports_sql(source: str, group: str, reports: tuple[str, ...] = ("Top100_seller", "Top100_reviews", "Best_investments"), k: int = 100) -> str:
     """The product reports over ``source`` grouped by ``group``.
 
@@ -70,7 +77,7 @@ WITH enriched AS (
   {union}
 ), ranked AS (
   SELECT *, CAST(row_number() OVER (PARTITION BY {group}, report
-                                    ORDER BY metric DESC NULLS LAST, asin) AS INT) AS report_rank
+                                    ORDER BY metric DESC NULLS LAST, {TIE_BREAK_SQL}) AS INT) AS report_rank
   FROM candidates
 )
 SELECT {lead}report, report_rank, {LISTING_COLUMNS_SQL}, value_score, reviews_rank

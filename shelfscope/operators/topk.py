@@ -23,6 +23,7 @@ from shelfscope.schema import (
     MIN_REVIEWS,
     REPORT_NAMES,
     REPORT_SIZE,
+    REPORT_TIE_BREAK,
     TOP_REVIEWS,
     TOP_SELLERS,
 )
@@ -135,7 +136,7 @@ def build_reports(
     enriched = with_value_score(rows)
     ranks = review_ranks(rows, groups)
     cand = report_candidates(enriched, min_reviews, reports)
-    kept = top_k(cand, groups + ["report"], "_metric", k=k, fan_in=fan_in).drop("_metric")
+    kept = top_k(cand, groups + ["report"], "_metric", k=k, tie_break=REPORT_TIE_BREAK, fan_in=fan_in).drop("_metric")
     ranked = attach_review_rank(kept, ranks, groups)
     extra = [c for c in groups if c not in ENRICHED_COLUMNS]
     return ranked.select(*extra, "report", "report_rank", *ENRICHED_COLUMNS)
@@ -185,7 +186,7 @@ def top_k_by_metric(
         raise ValueError(f"cannot rank by {metric!r}; choose one of {', '.join(RANKABLE_METRICS)}")
     groups = list(group_cols)
     enriched = with_value_score(rows)
-    kept = top_k(enriched, groups, metric, k=k, fan_in=fan_in)
+    kept = top_k(enriched, groups, metric, k=k, tie_break=REPORT_TIE_BREAK, fan_in=fan_in)
     ranked = attach_review_rank(kept, review_ranks(rows, groups), groups)
     extra = [c for c in groups if c not in ENRICHED_COLUMNS]
     return ranked.select(*extra, "report_rank", *ENRICHED_COLUMNS)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.functions.sql import LISTING_COLUMNS_SQL, is_nan_sql, reports_sql, score_sql
+from shelfscope.functions.sql import LISTING_COLUMNS_SQL, TIE_BREAK_SQL, is_nan_sql, reports_sql, score_sql
 from shelfscope.operators import catalog, diff, enrichment, topk
 from shelfscope.schema import (
     BEST_INVESTMENTS,
@@ -76,7 +76,7 @@ WITH enriched AS (
     CAST(dense_rank() OVER (PARTITION BY category_slug ORDER BY reviews DESC NULLS LAST) AS INT) AS reviews_rank
   FROM category_extracts
 ), ranked AS (
-  SELECT *, CAST(row_number() OVER (PARTITION BY category_slug ORDER BY reviews DESC NULLS LAST, asin) AS INT) AS report_rank
+  SELECT *, CAST(row_number() OVER (PARTITION BY category_slug ORDER BY reviews DESC NULLS LAST, {TIE_BREAK_SQL}) AS INT) AS report_rank
   FROM enriched
 )
 SELECT category_slug, report_rank, {LISTING_COLUMNS_SQL}, value_score, reviews_rank FROM ranked WHERE report_rank <= 100

@@ -85,6 +85,22 @@ SCORE_SCALE = 2
 REPORT_SIZE = 100
 MIN_REVIEWS = 100
 
+# Report order after the metric: product id first, then the remaining listing
+# fields, so rows tied on metric and id still come out in one fixed order.
+REPORT_TIE_BREAK = [
+    "asin",
+    "title",
+    "imgUrl",
+    "productURL",
+    "stars",
+    "reviews",
+    "price",
+    "listPrice",
+    "categoryName",
+    "isBestSeller",
+    "boughtInLastMonth",
+]
+
 # The categories the pipeline handles when none are named.
 DEFAULT_CATEGORIES = ["Game Hardware", "Golf Equipment"]
 

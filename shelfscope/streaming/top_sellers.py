@@ -40,8 +40,16 @@ LIST_FIELDS = [
     ("stars", T.DoubleType()),
     ("price", T.DoubleType()),
 ]
+# Doubles cross the pandas stage as their text: pandas has no NaN distinct
+# from a missing value, and the text keeps every double exactly.
+TEXT_FIELDS = ["stars", "price"]
+_PANDAS_FIELDS = [(n, T.StringType() if n in TEXT_FIELDS else t) for n, t in LIST_FIELDS]
 CANDIDATE_SCHEMA = T.StructType(
-    [T.StructField("categoryName", T.StringType())] + [T.StructField(n, t) for n, t in LIST_FIELDS]
+    [T.StructField("categoryName", T.StringType())] + [T.StructField(n, t) for n, t in _PANDAS_FIELDS]
+)
+STATE_LIST_SCHEMA = T.StructType(
+    [T.StructField("categoryName", T.StringType()), T.StructField("report_rank", T.IntegerType())]
+    + [T.StructField(n, t) for n, t in _PANDAS_FIELDS]
 )
 LIST_SCHEMA = T.StructType(
     [T.StructField("categoryName", T.StringType()), T.StructField("report_rank", T.IntegerType())]
@@ -50,6 +58,9 @@ LIST_SCHEMA = T.StructType(
 # The kept list of one category, as JSON records.
 STATE_SCHEMA = T.StructType([T.StructField("rows", T.StringType())])
 FIELD_NAMES = [n for n, _ in LIST_FIELDS]
+# List order: purchases descending, then product id and the other kept fields ascending.
+ORDER_COLUMNS = ["boughtInLastMonth", "asin", "title", "reviews", "stars", "price"]
+ORDER_ASCENDING = [False, True, True, True, True, True]
 
 
 def partial_top_k(k: int = REPORT_SIZE):
@@ -59,6 +70,10 @@ def partial_top_k(k: int = REPORT_SIZE):
     only), so Python workers need nothing beyond pandas to run it.
     """
     columns = CANDIDATE_SCHEMA.fieldNames()
+    order, ascending, numeric = list(ORDER_COLUMNS), list(ORDER_ASCENDING), set(TEXT_FIELDS)
+
+    def sort_key(col: pd.Series) -> pd.Series:
+        return col.astype(float) if col.name in numeric else col
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept = None
@@ -66,7 +81,7 @@ def partial_top_k(k: int = REPORT_SIZE):
             if not len(pdf):
                 continue
             both = pdf if kept is None else pd.concat([kept, pdf], ignore_index=True)
-            ordered = both.sort_values(["boughtInLastMonth", "asin"], ascending=[False, True], kind="mergesort")
+            ordered = both.sort_values(order, ascending=ascending, kind="mergesort", na_position="last", key=sort_key)
             kept = ordered.groupby("categoryName", sort=False, dropna=False).head(k)
         if kept is not None and len(kept):
             yield kept[columns]
@@ -81,7 +96,11 @@ def merge_lists(k: int = REPORT_SIZE):
     list as JSON records.
     """
     fields = list(FIELD_NAMES)
-    out_columns = LIST_SCHEMA.fieldNames()
+    out_columns = STATE_LIST_SCHEMA.fieldNames()
+    order, ascending, numeric = list(ORDER_COLUMNS), list(ORDER_ASCENDING), set(TEXT_FIELDS)
+
+    def sort_key(col: pd.Series) -> pd.Series:
+        return col.astype(float) if col.name in numeric else col
 
     def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         parts = [pdf[fields] for pdf in batches if len(pdf)]
@@ -89,7 +108,7 @@ def merge_lists(k: int = REPORT_SIZE):
             parts.append(pd.DataFrame(json.loads(state.get[0]), columns=fields))
         if parts:
             merged = pd.concat(parts, ignore_index=True).sort_values(
-                ["boughtInLastMonth", "asin"], ascending=[False, True], kind="mergesort"
+                order, ascending=ascending, kind="mergesort", na_position="last", key=sort_key
             ).head(k)
         else:
             merged = pd.DataFrame(columns=fields)
@@ -105,16 +124,15 @@ def merge_lists(k: int = REPORT_SIZE):
 
 def seller_candidates(stream: DataFrame) -> DataFrame:
     """Clean rows bought at least once, with the columns a list keeps."""
-    return stream.where(is_clean(require_category=True) & (F.col("boughtInLastMonth") > 0)).select(
-        *CANDIDATE_SCHEMA.fieldNames()
-    )
+    cols = [F.col(c).cast("string").alias(c) if c in TEXT_FIELDS else F.col(c) for c in CANDIDATE_SCHEMA.fieldNames()]
+    return stream.where(is_clean(require_category=True) & (F.col("boughtInLastMonth") > 0)).select(*cols)
 
 
 def live_top_sellers(stream: DataFrame, k: int = REPORT_SIZE) -> DataFrame:
     """The stateful plan: partial top-k per partition, then per-category merge with state."""
     candidates = seller_candidates(stream).mapInPandas(partial_top_k(k), CANDIDATE_SCHEMA)
     return candidates.groupBy("categoryName").applyInPandasWithState(
-        merge_lists(k), LIST_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        merge_lists(k), STATE_LIST_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
 
 
@@ -131,8 +149,9 @@ def write_lists(lists_path: str):
     """A ``foreachBatch`` function replacing the lists of the categories a batch updated."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        typed = batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LIST_SCHEMA.fields])
         (
-            batch.withColumn("list_key", list_key(F.col("categoryName")))
+            typed.withColumn("list_key", list_key(F.col("categoryName")))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("list_key")
@@ -201,7 +220,8 @@ def top_sellers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # The final lists once every row has arrived: the batch best-sellers report per category.
 TOP_SELLERS_STREAM_SQL = """
 SELECT categoryName, report_rank, asin, title, boughtInLastMonth, reviews, stars, price FROM (
-  SELECT *, CAST(row_number() OVER (PARTITION BY categoryName ORDER BY boughtInLastMonth DESC, asin) AS INT)
+  SELECT *, CAST(row_number() OVER (PARTITION BY categoryName
+                                    ORDER BY boughtInLastMonth DESC, asin, title, reviews, stars, price) AS INT)
     AS report_rank
   FROM listings
   WHERE categoryName IS NOT NULL AND asin IS NOT NULL AND title IS NOT NULL AND stars > 0 AND reviews > 0

@@ -28,12 +28,7 @@ CASES = [
     (L.category_slug_job, L.CATEGORY_SLUG_SQL, None),
     (L.slug_collisions_job, L.SLUG_COLLISIONS_SQL, None),
     (L.category_price_bands_job, L.CATEGORY_PRICE_BANDS_SQL, None),
-    # Rows equal in score and asin may swap, so compare on the ranking columns.
-    (
-        L.best_investments_all_categories,
-        L.BEST_INVESTMENTS_ALL_CATEGORIES_SQL,
-        ["categoryName", "report_rank", "asin", "value_score"],
-    ),
+    (L.best_investments_all_categories, L.BEST_INVESTMENTS_ALL_CATEGORIES_SQL, None),
 ]
 
 

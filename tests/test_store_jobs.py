@@ -7,23 +7,20 @@ from checking import assert_same_rows, spark_rows, sql_rows
 
 from shelfscope.plans import store as S
 
-# Report rows equal in metric and asin may swap; these columns are stable.
-REPORT_KEY = ["category_slug", "report_rank", "asin"]
-
 CASES = [
     (S.filter_sold_job, S.FILTER_SOLD_SQL, None),
     (S.filter_min_reviews_job, S.FILTER_MIN_REVIEWS_SQL, None),
     (S.value_score_job, S.VALUE_SCORE_SQL, None),
     (S.reviews_rank_job, S.REVIEWS_RANK_SQL, None),
-    (S.top_k_job, S.TOP_K_SQL, REPORT_KEY + ["reviews"]),
-    (S.top_sellers_job, S.TOP_SELLERS_SQL, REPORT_KEY + ["boughtInLastMonth"]),
-    (S.top_reviews_job, S.TOP_REVIEWS_SQL, REPORT_KEY + ["reviews"]),
-    (S.best_investments_job, S.BEST_INVESTMENTS_SQL, REPORT_KEY + ["value_score"]),
+    (S.top_k_job, S.TOP_K_SQL, None),
+    (S.top_sellers_job, S.TOP_SELLERS_SQL, None),
+    (S.top_reviews_job, S.TOP_REVIEWS_SQL, None),
+    (S.best_investments_job, S.BEST_INVESTMENTS_SQL, None),
     (S.category_catalog_job, S.CATEGORY_CATALOG_SQL, None),
     (S.category_profile_job, S.CATEGORY_PROFILE_SQL, None),
     (S.category_lookup_job, S.CATEGORY_LOOKUP_SQL, None),
     (S.category_lookup_rows_job, S.CATEGORY_LOOKUP_ROWS_SQL, None),
-    (S.report_diff_job, S.REPORT_DIFF_SQL, ["category_slug", "report", "asin", "status", "old_rank"]),
+    (S.report_diff_job, S.REPORT_DIFF_SQL, None),
 ]
 
 

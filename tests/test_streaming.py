@@ -16,9 +16,6 @@ from shelfscope.streaming import top_sellers as TS
 SPLIT_ALL_SQL = SS.SPLIT_STREAM_SQL
 TOP_SELLERS_SQL = TS.TOP_SELLERS_STREAM_SQL
 
-LIST_KEY = ["categoryName", "report_rank", "asin", "boughtInLastMonth"]
-
-
 def _arrivals(data_dir: str, parts: int) -> tuple[str, list[str]]:
     """Split the listings file into ``parts`` files, in a shuffled row order."""
     table = pq.read_table(os.path.join(data_dir, "listings.parquet"))
@@ -58,7 +55,7 @@ def test_split_stream_resumes_after_stop(spark, odd_dir):
 
 def test_top_sellers_stream_equals_batch_report(spark, small_dir):
     got = spark_rows(TS.top_sellers_stream(spark, small_dir))
-    assert_same_rows(got, sql_rows(small_dir, TOP_SELLERS_SQL), LIST_KEY)
+    assert_same_rows(got, sql_rows(small_dir, TOP_SELLERS_SQL))
 
 
 def test_top_sellers_stream_same_lists_after_restart_and_other_batching(spark, odd_dir):
@@ -73,4 +70,4 @@ def test_top_sellers_stream_same_lists_after_restart_and_other_batching(spark, o
         os.rename(os.path.join(hidden, os.path.basename(name)), name)
     TS.run_top_sellers_stream(SS.listing_stream(spark, folder, schema, max_files_per_trigger=1), f"{out}/lists", f"{out}/ck")
     got = spark_rows(TS.current_lists(spark, f"{out}/lists"))
-    assert_same_rows(got, sql_rows(odd_dir, TOP_SELLERS_SQL), LIST_KEY)
+    assert_same_rows(got, sql_rows(odd_dir, TOP_SELLERS_SQL))
