@@ -59,3 +59,15 @@ def test_cleaning_runs_in_generated_code(spark, small_dir):
     text = plan_text(df)
     # Operators inside whole-stage code generation are starred in the plan.
     assert "* Filter" in text and "* Project" in text
+
+
+def test_line_readers_never_shuffle_the_line_table(spark, small_dir):
+    from shelfscope.sources import landing
+
+    lines = spark.read.parquet(f"{small_dir}/listing_lines.parquet")
+    typed = plan_text(landing.parse_lines(lines))
+    assert "SortMergeJoin" not in typed and "hashpartitioning" not in typed
+    assert "BroadcastHashJoin" in typed
+    multi = plan_text(landing.parse_records(lines))
+    assert "SortMergeJoin" not in multi
+    assert multi.count("BroadcastHashJoin") >= 2
