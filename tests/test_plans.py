@@ -71,3 +71,10 @@ def test_line_readers_never_shuffle_the_line_table(spark, small_dir):
     multi = plan_text(landing.parse_records(lines))
     assert "SortMergeJoin" not in multi
     assert multi.count("BroadcastHashJoin") >= 2
+
+
+def test_every_row_rank_joins_without_shuffling_the_rows(spark, small_dir):
+    store = spark.read.parquet(f"{small_dir}/category_extracts.parquet")
+    text = plan_text(enrichment.with_reviews_rank(store, ["category_slug"]))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+    assert "hashpartitioning" not in text
