@@ -4,9 +4,9 @@ Some joins pair the full line table with a side that is small in practice
 (the valid files, the lines inside multi-line records) but whose size the
 planner cannot know.  Planned as a shuffle join, the whole large side would
 be shuffled before adaptive execution could switch to a broadcast.  Instead
-the small side is checkpointed into the session's shared folder, counted,
-and marked for broadcast only when it is within a row bound; above the bound
-the join stays a shuffle join.
+the small side is written as a Parquet table in the session's shared folder
+(one job), counted from the file footers, and marked for broadcast only when
+it is within a row bound; above the bound the join stays a shuffle join.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.session import shared_dir
+from shelfscope.session import run_dir
 
 # Rows a checked side may have and still be broadcast.  The sides this is
 # used for have two or three 8-byte columns, so this is well under 100 MB.
@@ -22,11 +22,12 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` stored in the shared checkpoint folder, marked for broadcast when small enough.
+    """``df`` written to the shared folder, marked for broadcast when small enough.
 
-    The checkpoint also ends the lineage, so the joins that use it restart
-    from stored files if an executor is lost.
+    Reading the written table also ends the lineage, so the joins that use it
+    restart from stored files if an executor is lost.
     """
-    shared_dir(df.sparkSession)
-    stored = df.checkpoint(eager=True)
+    path = f"{run_dir(df.sparkSession, 'checked_side')}/table"
+    df.write.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
     return F.broadcast(stored) if stored.count() <= max_rows else stored
