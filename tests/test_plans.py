@@ -78,3 +78,33 @@ def test_every_row_rank_joins_without_shuffling_the_rows(spark, small_dir):
     text = plan_text(enrichment.with_reviews_rank(store, ["category_slug"]))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
     assert "hashpartitioning" not in text
+
+
+def test_checked_side_above_the_bound_is_joined_by_shuffle(spark, small_dir):
+    from checking import assert_same_rows, spark_rows
+
+    from shelfscope.functions.broadcast import checked_broadcast
+
+    store = spark.read.parquet(f"{small_dir}/category_extracts.parquet")
+    ranks = enrichment.review_ranks(store, ["category_slug"])
+    small = checked_broadcast(ranks)
+    large = checked_broadcast(ranks, max_rows=0)
+    # Spark's own size-based broadcast is off here, as it would be for a side
+    # whose files are large; only the explicit mark can broadcast.
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        broadcast_plan = plan_text(enrichment.attach_review_rank(store, small, ["category_slug"]))
+        shuffle_plan = plan_text(enrichment.attach_review_rank(store, large, ["category_slug"]))
+        shuffled = spark_rows(enrichment.attach_review_rank(store, large, ["category_slug"]))
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "BroadcastHashJoin" in broadcast_plan
+    assert "SortMergeJoin" in shuffle_plan
+    assert_same_rows(shuffled, spark_rows(enrichment.attach_review_rank(store, small, ["category_slug"])))
