@@ -31,3 +31,14 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     df.write.parquet(path)
     stored = df.sparkSession.read.parquet(path)
     return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+def write_scratch(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a Parquet table in the shared folder and read back.
+
+    For an intermediate result used several times: it is computed once, and
+    later steps restart from the stored files.
+    """
+    path = f"{run_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

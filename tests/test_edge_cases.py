@@ -115,3 +115,33 @@ def test_top_k_breaks_ties_by_asin_and_keeps_exactly_k(spark):
     got = topk.top_k(df, ["category_slug"], "reviews", k=3).orderBy("report_rank")
     assert [r.asin for r in got.collect()] == ["P0", "P1", "P2"]
     assert got.where(F.col("report_rank") > 3).count() == 0
+
+
+def test_multiline_records_with_inner_lines_and_an_open_quote(spark):
+    # Made-up file: a title over three lines, a blank line inside a quoted
+    # field, and a quote still open at the end of the file.
+    text = [
+        LISTING_HEADER,
+        'M01,"First line',
+        "middle line",
+        'last line",i,u,4.0,120,10.0,0.0,Game Hardware,False,5',
+        "M02,Plain,i,u,4.0,120,10.0,0.0,Game Hardware,False,5",
+        "",
+        'M03,"Gap',
+        "",
+        'after gap",i,u,4.5,130,12.0,0.0,Game Hardware,True,7\r',
+        "M04,Plain again,i,u,4.0,120,10.0,0.0,Game Hardware,False,5",
+        'M05,"Never closed,i,u,4.0,1,1.0,0.0,Game Hardware,False,1',
+        "tail line",
+    ]
+    rows = [(7, i + 1, line) for i, line in enumerate(text)]
+    lines = spark.createDataFrame(rows, "file_id long, line_no int, line string")
+    got = {r.asin: r for r in landing.parse_records(lines).collect()}
+    assert sorted(got) == ["M01", "M02", "M03", "M04", "M05"]
+    assert got["M01"].title == "First line\nmiddle line\nlast line"
+    assert got["M01"].reviews == 120
+    assert got["M03"].title == "Gap\n\nafter gap"
+    assert got["M03"].isBestSeller is True and got["M03"].boughtInLastMonth == 7
+    assert got["M02"].title == "Plain" and got["M04"].title == "Plain again"
+    # The open quote swallows the rest of the file into one field.
+    assert got["M05"].title.startswith("Never closed") and got["M05"].title.endswith("tail line")
