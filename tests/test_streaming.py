@@ -71,3 +71,16 @@ def test_top_sellers_stream_same_lists_after_restart_and_other_batching(spark, o
     TS.run_top_sellers_stream(SS.listing_stream(spark, folder, schema, max_files_per_trigger=1), f"{out}/lists", f"{out}/ck")
     got = spark_rows(TS.current_lists(spark, f"{out}/lists"))
     assert_same_rows(got, sql_rows(odd_dir, TOP_SELLERS_SQL))
+
+
+def test_split_stream_with_few_files_per_category(spark, small_dir):
+    import glob
+
+    out = run_dir(spark, "split_stream_files")
+    schema = spark.read.parquet(os.path.join(small_dir, "listings.parquet")).schema
+    stream = SS.listing_stream(spark, small_dir, schema, file_glob="listings.parquet")
+    SS.run_split_stream(stream, f"{out}/store", f"{out}/ck", files_per_category=2)
+    assert_same_rows(spark_rows(read_extract_store(spark, f"{out}/store")), sql_rows(small_dir, SPLIT_ALL_SQL))
+    root = out[len("file:"):] if out.startswith("file:") else out
+    for folder in glob.glob(os.path.join(root, "store", "category_slug=*")):
+        assert len(glob.glob(os.path.join(folder, "*.parquet"))) <= 2
