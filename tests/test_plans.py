@@ -108,3 +108,15 @@ def test_checked_side_above_the_bound_is_joined_by_shuffle(spark, small_dir):
     assert "BroadcastHashJoin" in broadcast_plan
     assert "SortMergeJoin" in shuffle_plan
     assert_same_rows(shuffled, spark_rows(enrichment.attach_review_rank(store, small, ["category_slug"])))
+
+
+def test_split_write_scans_the_snapshot_once(spark, small_dir):
+    from shelfscope.functions.columns import category_slug
+    from shelfscope.sources.stores import clustered
+
+    listings = spark.read.parquet(f"{small_dir}/listings.parquet")
+    rows = cleaning.clean_products(listings, None).withColumn("category_slug", category_slug())
+    text = plan_text(clustered(rows, ["category_slug"]))
+    tree = text.split("\n\n")[0]
+    assert tree.count("Scan parquet") == 1
+    assert "Exchange" in tree
