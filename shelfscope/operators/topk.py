@@ -130,6 +130,8 @@ def build_reports(
     ``rows`` are clean listings with the eleven listing columns and the group
     columns.  The score is added here; the review rank is taken over all rows
     of a group, before any report filter, so a report's ranks may have gaps.
+    Rows tied on the metric are ordered by asin and then the other listing
+    fields, so a report is the same rows in the same order on every run.
     Returns ``group_cols + [report, report_rank] + enriched columns``.
     """
     groups = list(group_cols)
