@@ -1,6 +1,6 @@
 """Readers and writers of the partitioned stores.
 
-Three stores hold the pipeline's data, all partitioned by category slug:
+Three partitioned stores hold the pipeline's data:
 
 * the raw listing layer (Parquet, partitioned by ``file_id``),
 * the extract store (Parquet or headed CSV, by ``category_slug``),
