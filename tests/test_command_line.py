@@ -39,3 +39,29 @@ def test_split_all_and_reports_all(spark, small_dir):
     run(build_parser().parse_args(["reports", "--store", f"{root}/store", "--reports", f"{root}/rep", "--stage", f"{root}/st", "--all"]), spark)
     slugs = {os.path.basename(p) for p in glob.glob(os.path.join(local(root), "rep", "category_slug=*"))}
     assert len(slugs) > 10
+
+
+def test_refresh_and_land_files(spark, small_dir, tmp_path):
+    from checking import sql_rows
+
+    root = run_dir(spark, "command_line_refresh")
+    lines = os.path.join(small_dir, "listing_lines.parquet")
+    run(build_parser().parse_args(["refresh", "--lines", lines, "--root", root, "--category", "Golf Equipment"]), spark)
+    staged = spark.read.parquet(f"{root}/staged")
+    assert {r.category_slug for r in staged.select("category_slug").distinct().collect()} == {"Golf_Equipment"}
+
+    # Made-up CSV files: the valid landed files written out as text.
+    folder = tmp_path / "landed"
+    folder.mkdir()
+    by_file: dict[int, list[tuple[int, str]]] = {}
+    for file_id, line_no, line in sql_rows(small_dir, "SELECT file_id, line_no, line FROM listing_lines").rows:
+        by_file.setdefault(file_id, []).append((line_no, line))
+    for file_id, parts in by_file.items():
+        text = [t for _, t in sorted(parts)]
+        if text[0].rstrip("\r") == "asin,title,imgUrl,productURL,stars,reviews,price,listPrice,categoryName,isBestSeller,boughtInLastMonth":
+            (folder / f"f{file_id}.csv").write_text("".join(t + "\n" for t in text), encoding="utf-8")
+    run(build_parser().parse_args(["land-files", "--source", str(folder), "--raw", f"{root}/raw2", "--stage", f"{root}/stage2"]), spark)
+    landed = spark.read.parquet(f"{root}/raw2").count()
+    from shelfscope.sources import landing
+
+    assert landed == landing.parse_lines(spark.read.parquet(lines)).count()
