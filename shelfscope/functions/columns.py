@@ -78,13 +78,12 @@ def clean_flag(require_category: bool = True) -> Column:
     return F.coalesce(is_clean(require_category), F.lit(False))
 
 
-# Cleaning rules in the order they are checked; a rejected row is tagged
-# with the first one it breaks.
-REJECT_RULE_NAMES = ["no_category", "no_asin", "no_title", "stars", "reviews", "price", "bought"]
-
-
 def reject_rules() -> list[tuple[str, Column]]:
-    """Each cleaning rule by name, as the condition a row must meet."""
+    """Each cleaning rule by name, as the condition a row must meet.
+
+    The rules are listed in the order they are checked; a rejected row is
+    tagged with the first one it breaks.
+    """
     return [
         ("no_category", F.col("categoryName").isNotNull()),
         ("no_asin", F.col("asin").isNotNull()),
