@@ -3,8 +3,8 @@
 The probability of a word is that of its class, given the words before it, times
 its share of the class.  The most frequent words are classes of their own; other
 words are classed by their last two bytes.  The class is predicted by a softmax
-over hashed features: the previous word, the previous two together, and each of
-the words two and three places back alone.
+over hashed features: the previous word, the previous two together, and the word
+two places back alone.
 
 Learning takes two passes.  Word counts over all training texts give the words'
 shares of their classes.  Then every training text is used once for gradient
@@ -37,18 +37,18 @@ from shelfscope.session import read_table
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 END = b"\n"  # can't be a word
 
-SINGLE_CLASSES = 40  # the most frequent words
-CLASSES = 128
+SINGLE_CLASSES = 24  # the most frequent words
+CLASSES = 64
 
 # Words whose counts every worker holds, about 30 MB; the rest are looked up by a join.
 FREQUENT_WORDS = 1 << 18
 
 FEATURES = 1 << 13
 CONTEXT_WORDS = 4096  # words with a feature of their own; others share that of their class
-BATCH = 2048
+BATCH = 4096
 ROUNDS = 3
-RATE = 0.15
-BLOCK = 256  # rows of the weights that travel together
+RATE = 0.3
+BLOCK = 512  # rows of the weights that travel together
 
 # Words a counting task holds before it passes them on.
 HELD_WORDS = 400_000
@@ -104,40 +104,43 @@ class Vocabulary(dict):
         return numbers, classes, np.where((numbers >= 0) & (numbers < CONTEXT_WORDS), numbers, CONTEXT_WORDS + classes)
 
 
-def context_features(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The four feature rows of every token; ``starts`` gives each token's place in its text."""
-    before = []
-    for back in (1, 2, 3):
-        earlier = np.full(len(codes), CONTEXT_WORDS + CLASSES, np.uint64)
-        earlier[back:] = np.where(starts[back:] >= back, codes[:-back], CONTEXT_WORDS + CLASSES)
-        before.append(earlier)
-    kinds = [before[0], before[1], before[2], before[0] * np.uint64(1 << 20) + before[1]]
-    mixed = [(k * np.uint64(4) + np.uint64(i)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(51) for i, k in enumerate(kinds)]
-    return np.stack(mixed, axis=1).astype(np.int64) % FEATURES
+def context_features(codes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The feature rows of every token, one line for each kind; ``places`` gives each token's place in its text."""
+    last, skip = np.full((2, len(codes)), CONTEXT_WORDS + CLASSES, np.uint64)
+    last[1:] = np.where(places[1:] >= 1, codes[:-1], last[1:])
+    skip[2:] = np.where(places[2:] >= 2, codes[:-2], skip[2:])
+    kinds = (last, skip + np.uint64(1 << 20), last * np.uint64(1 << 21) + skip + np.uint64(1 << 42))
+    return np.stack([(k * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(51)).astype(np.int64) for k in kinds])
 
 
 def class_chances(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Softmax over the classes for each row of ``features``."""
-    scores = weights[features[:, 0]]
-    for k in range(1, features.shape[1]):
-        scores += weights[features[:, k]]
+    """Softmax over the classes for each token.
+
+    The exponential is (1 + x / 1024)^1024, which needs only multiplications.
+    """
+    scores = weights[features[0]]
+    for rows in features[1:]:
+        scores += weights[rows]
     scores += bias
     scores -= scores.max(axis=1, keepdims=True)
-    np.exp(scores, out=scores)
+    np.maximum(scores, -30, out=scores)
+    scores *= np.float32(1 / 1024)
+    scores += 1
+    for _ in range(10):
+        scores *= scores
     scores /= scores.sum(axis=1, keepdims=True)
     return scores
 
 
-def learn_batch(weights: np.ndarray, squares: np.ndarray, bias: np.ndarray, features: np.ndarray, classes: np.ndarray) -> None:
-    """One gradient step on a batch of tokens, with steps that shrink as a feature's gradients add up."""
+def learn_batch(weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, features: np.ndarray, classes: np.ndarray) -> None:
+    """One gradient step on a batch of tokens; a feature's steps shrink with the times it was ``seen``."""
     slope = class_chances(weights, bias, features)
     slope[np.arange(len(classes)), classes] -= 1
-    flat = features.ravel()
-    order = np.argsort(flat, kind="stable")
-    rows, first = np.unique(flat[order], return_index=True)
-    total = np.add.reduceat(slope[order // features.shape[1]], first, axis=0)
-    squares[rows] += (total**2).mean(axis=1)
-    weights[rows] -= RATE * total / np.sqrt(squares[rows])[:, None]
+    every = np.arange(CLASSES)
+    for rows in features:
+        seen += np.bincount(rows, minlength=FEATURES)
+        step = slope * (-RATE / np.sqrt(seen[rows])).astype(np.float32)[:, None]
+        np.add.at(weights.reshape(-1), (rows[:, None] * CLASSES + every).reshape(-1), step.reshape(-1))
 
 
 def batches_of_tokens(texts: Iterator[str | None], vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, ...]]:
@@ -205,10 +208,10 @@ class MaxentModel:
 
         def descend(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             weights, n = shared.value.copy(), 0
-            squares = np.ones(FEATURES, np.float32)
+            seen = np.ones(FEATURES)
             for features, classes, *_ in batches_of_tokens((t for f in frames for t in f["text"]), vocabulary.value):
                 for at in range(0, len(classes), BATCH):
-                    learn_batch(weights, squares, bias, features[at : at + BATCH], classes[at : at + BATCH])
+                    learn_batch(weights, seen, bias, features[:, at : at + BATCH], classes[at : at + BATCH])
                 n += len(classes)
             if n:
                 weights -= shared.value
@@ -217,7 +220,7 @@ class MaxentModel:
                 yield pd.DataFrame({"block": blocks, "part": TaskContext.get().partitionId() % 64, "n": n, "change": changes})
 
         changes = texts.mapInPandas(descend, "block int, part int, n long, change binary")
-        # As many rows as the weights have blocks: 4 MB in all.
+        # As many rows as the weights have blocks: 2 MB in all.
         weights = self.weights.copy()
         for row in mean_change(changes).collect():
             weights[row.block * BLOCK : (row.block + 1) * BLOCK] += np.frombuffer(row.change, np.float32).reshape(BLOCK, CLASSES)
@@ -241,7 +244,7 @@ class MaxentModel:
                     chances = np.empty(len(classes))
                     for at in range(0, len(classes), BATCH):
                         some = classes[at : at + BATCH]
-                        chances[at : at + BATCH] = class_chances(weights, bias, features[at : at + BATCH])[np.arange(len(some)), some]
+                        chances[at : at + BATCH] = class_chances(weights, bias, features[:, at : at + BATCH])[np.arange(len(some)), some]
                     frequent, tail = numbers >= 0, classes >= SINGLE_CLASSES
                     counts = np.where(frequent, known.log_counts[numbers], 0.0)
                     context = np.log10(chances) - np.where(tail, known.log_sizes[classes], counts)

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm.labelled import fit_probability, is_held_out, labelled_sample, probability
@@ -123,8 +123,15 @@ class QualityModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``score``, the probability that ``text`` is of good quality."""
+        return docs.withColumn("score", self.chance(docs["text"]))
+
+    def keep(self, docs: DataFrame) -> DataFrame:
+        """The rows of ``docs`` that count as good, with their columns as they are."""
+        return docs.where(self.chance(docs["text"]) >= KEEP_FROM)
+
+    def chance(self, text: Column) -> Column:
         # The model has a fixed size of 2 MB.
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = SparkSession.active().sparkContext.broadcast(self)
 
         @F.pandas_udf("double")
         def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -133,7 +140,7 @@ class QualityModel:
                 margins = np.array([model.margin(codes.features(t)) for t in texts], float)
                 yield pd.Series(probability(margins, model.curve))
 
-        return docs.withColumn("score", scores("text"))
+        return scores(text)
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm.labelled import fit_probability, is_held_out, labelled_sample, probability
@@ -42,6 +42,9 @@ EXCEPTIONS = ("trash can", "trash bag", "trash bin", "clown fish", "sore loser r
 # Lengths of the word beginnings that may become entries.
 STEM_LENGTHS = range(4, 13)
 
+# A document counts as toxic from this probability on.
+TOXIC_FROM = 0.5
+
 # Toxic documents of the sample an entry must occur in, and the least weight.
 MIN_DOCUMENTS = 4
 MIN_WEIGHT = 1.5
@@ -149,6 +152,13 @@ class ToxicityModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``score``, the probability that ``text`` is toxic."""
+        return docs.withColumn("score", self.chance(docs["text"]))
+
+    def keep(self, docs: DataFrame) -> DataFrame:
+        """The rows of ``docs`` that don't count as toxic, with their columns as they are."""
+        return docs.where(self.chance(docs["text"]) < TOXIC_FROM)
+
+    def chance(self, text: Column) -> Column:
         lexicon, curve, exceptions = self.lexicon, self.curve, self.exceptions
 
         @F.pandas_udf("double")
@@ -157,7 +167,7 @@ class ToxicityModel:
             for texts in batches:
                 yield pd.Series(probability(np.array([density(t, finder) for t in texts], float), curve))
 
-        return docs.withColumn("score", scores("text"))
+        return scores(text)
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -> ToxicityModel:
@@ -177,5 +187,5 @@ def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     model = learn_toxicity(docs, read_table(spark, data_dir, "labels"))
     return model.score(docs.select("doc_id", "text")).select(
-        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     )
