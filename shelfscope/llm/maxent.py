@@ -40,8 +40,8 @@ END = b"\n"  # can't be a word
 SINGLE_CLASSES = 24  # the most frequent words
 CLASSES = 64
 
-# Words whose counts every worker holds, about 30 MB; the rest are looked up by a join.
-FREQUENT_WORDS = 1 << 18
+# Words whose counts every worker holds, about 15 MB at most; the rest are looked up by a join.
+FREQUENT_WORDS = 1 << 17
 
 FEATURES = 1 << 13
 CONTEXT_WORDS = 4096  # words with a feature of their own; others share that of their class
@@ -83,6 +83,21 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return counts.groupBy("word", "tail").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame) -> tuple[list[bytes], np.ndarray]:
+    """The most frequent words and their counts, ``FREQUENT_WORDS`` at most.
+
+    Words are taken down to a lowest count, found from the number of words in
+    each band of counts 1 % wide.
+    """
+    band = F.floor(100 * F.log("n"))
+    found = counts.groupBy(band.alias("band")).count().orderBy(F.desc("band")).collect()
+    fitting = [r.band for r, total in zip(found, np.cumsum([r["count"] for r in found])) if total <= FREQUENT_WORDS]
+    top = counts.where(band >= min(fitting)) if fitting else counts.limit(0)
+    top = top.select("word", "n").toArrow()
+    rows = sorted(zip(top["n"].to_pylist(), top["word"].to_pylist()), key=lambda r: (-r[0], r[1]))
+    return [word for _, word in rows], np.array([n for n, _ in rows], np.int64)
+
+
 class Vocabulary(dict):
     """Number of each frequent word; -1 minus the class for any other word."""
 
@@ -184,8 +199,7 @@ class MaxentModel:
         """Learn from ``text`` of all rows of ``texts``, which has a ``doc_id`` too."""
         self.spark = texts.sparkSession
         self.counts = write_scratch(word_counts(texts), "word_counts")
-        top = self.counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
-        words, counts = [bytes(w) for w in top["word"]], top["n"].to_numpy(np.int64)
+        words, counts = frequent_words(self.counts)
         totals = self.counts.groupBy("tail").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
         self.n_tokens, self.n_words = sum(r.n for r in totals), sum(r.words for r in totals)
         # Tokens, words and one unseen word of each class, without the words that are classes themselves.

@@ -154,9 +154,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
             yield pd.DataFrame({"features": found, "label": batch["label"]})
 
     # At most SAMPLE_ROWS rows, each with at most N_FEATURES places and mostly under a thousand.
-    found = sample.mapInPandas(featurise, "features binary, label int").toPandas()
-    rows = [np.frombuffer(f, np.int32) for f in found["features"]]
-    labels_found = found["label"].to_numpy(int)
+    found = sample.mapInPandas(featurise, "features binary, label int").toArrow()
+    rows = [np.frombuffer(f, np.int32) for f in found["features"].to_pylist()]
+    labels_found = found["label"].to_numpy().astype(int)
     if len(set(labels_found)) < 2:
         return QualityModel(np.zeros(N_FEATURES), np.zeros(N_FEATURES), 0.0, (0.0, 30.0))
     # The curve is fitted on texts that its weights have not seen.
