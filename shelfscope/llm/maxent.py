@@ -131,19 +131,19 @@ def context_features(codes: np.ndarray, places: np.ndarray) -> np.ndarray:
 def class_chances(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Softmax over the classes for each token.
 
-    The exponential is (1 + x / 1024)^1024, which needs only multiplications.
+    The exponential is (1 + x / 1024)^1024, which needs only multiplications;
+    the scores are held within 60 of 0, far beyond what they reach.
     """
     scores = weights[features[0]]
     for rows in features[1:]:
         scores += weights[rows]
     scores += bias
-    scores -= scores.max(axis=1, keepdims=True)
-    np.maximum(scores, -30, out=scores)
+    np.clip(scores, -60, 60, out=scores)
     scores *= np.float32(1 / 1024)
     scores += 1
     for _ in range(10):
         scores *= scores
-    scores /= scores.sum(axis=1, keepdims=True)
+    scores /= (scores @ np.ones(CLASSES, np.float32))[:, None]
     return scores
 
 
@@ -263,7 +263,7 @@ class MaxentModel:
                     counts = np.where(frequent, known.log_counts[numbers], 0.0)
                     context = np.log10(chances) - np.where(tail, known.log_sizes[classes], counts)
                     starts = np.cumsum(lengths) - lengths
-                    rare = [xxhash.xxh64_intdigest(words[i], 42) for i in np.flatnonzero(~frequent)]
+                    rare = [xxhash.xxh64_intdigest(words[i], 42) for i in np.flatnonzero(~frequent).tolist()]
                     ends = np.cumsum(np.add.reduceat(~frequent, starts, dtype=np.int64))
                     rare = np.array(rare, np.uint64).astype(np.int64)
                     parts.append(pd.DataFrame({
