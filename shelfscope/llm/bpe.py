@@ -3,8 +3,9 @@
 A pair of neighbouring bytes that no vocabulary token contains can never be
 merged, so a text may be cut between them without changing its ids.  Cuts are
 taken where such a pair ends in white space, where the tokenizer's own word
-splitting also starts anew.  The fragments (mostly a space and a word) repeat
-a lot, so each worker encodes a fragment once and then concatenates stored ids.
+splitting also starts anew.  The fragments, of ``FRAGMENT_BYTES`` or a little
+more, are encoded one by one and their ids concatenated, so the memory and time
+of the encoder stay even however long a text is.
 
 The tokenizer is a ``tokenizers`` JSON file with a byte-level BPE model.  A
 null text encodes like an empty one: no ids.  Ids travel as binary columns of
@@ -34,8 +35,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 WHITE_SPACE = b"\t\n\v\f\r "
 
-# Fragments a worker remembers before it starts over, about 60 MB.
-CACHE_FRAGMENTS = 250_000
+# A text is cut at the first forced boundary after this many bytes.
+FRAGMENT_BYTES = 4096
 
 
 def byte_of_character() -> dict[str, int]:
@@ -49,11 +50,10 @@ def byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class FragmentCodec(dict):
-    """Encodes and decodes texts; as a dict it maps a fragment to its ids' bytes."""
+class FragmentCodec:
+    """Encodes and decodes texts by fragments."""
 
     def __init__(self, path: str):
-        super().__init__()
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         if spec["model"]["type"] != "BPE" or spec.get("normalizer") or spec["pre_tokenizer"].get("add_prefix_space"):
@@ -74,27 +74,26 @@ class FragmentCodec(dict):
         self.forced[:, spaces] = ~inside[:, spaces]
         self.forced[spaces, :] = False
 
-    def __missing__(self, fragment: bytes) -> bytes:
-        text = fragment.decode()
-        if any(token in fragment for token in self.special):
-            ids = self.encoding.encode(text, allowed_special="all")
-        else:
-            ids = self.encoding.encode_ordinary(text)
-        self[fragment] = ids = array("I", ids).tobytes()
-        return ids
-
     def fragments(self, data: bytes) -> list[bytes]:
-        """``data`` cut at its forced boundaries."""
+        """``data`` cut at forced boundaries."""
         codes = np.frombuffer(data, np.uint8)
-        cuts = (np.flatnonzero(self.forced[codes[:-1], codes[1:]]) + 1).tolist()
-        return [data[i:j] for i, j in zip([0, *cuts], [*cuts, len(data)])]
+        cuts = np.flatnonzero(self.forced[codes[:-1], codes[1:]]) + 1
+        found, start = [], 0
+        while len(data) - start > FRAGMENT_BYTES:
+            k = np.searchsorted(cuts, start + FRAGMENT_BYTES)
+            end = int(cuts[k]) if k < len(cuts) else len(data)
+            found.append(data[start:end])
+            start = end
+        return [*found, data[start:]]
+
+    def encode_fragment(self, fragment: bytes) -> bytes:
+        text = fragment.decode()
+        if any(token in fragment for token in self.special):
+            return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
+        return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        if len(self) > CACHE_FRAGMENTS:
-            self.clear()
-        return b"".join([self[f] for f in self.fragments(text.encode())])
+        return b"".join(map(self.encode_fragment, self.fragments((text or "").encode())))
 
     def decode(self, ids: bytes | None) -> str:
         token_bytes = self.token_bytes

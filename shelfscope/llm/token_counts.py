@@ -79,34 +79,35 @@ class WordTokenCounts(dict):
 
     def __missing__(self, word: bytes) -> int:
         text = WORD_MARK + word.decode()
-        node, scores, tokens = 0, [0.0], [0]
+        children, scores, tokens = self.children, self.scores, self.tokens
+        node, path = 0, [0]
         for end, character in enumerate(text, 1):
             edge = node << 21 | ord(character)
-            node = self.children.get(edge, -1) if node >= 0 else -1
-            if node >= 0:
-                scores.append(self.scores[node])
-                tokens.append(self.tokens[node])
-                continue
-            score, count = self.best_split(text, end, scores, tokens)
-            scores.append(score)
-            tokens.append(count)
-            if end <= MAX_SHARED_LENGTH:
-                node = self.children[edge] = len(self.scores)
-                self.scores.append(score)
-                self.tokens.append(count)
-        self[word] = tokens[-1]
-        return tokens[-1]
-
-    def best_split(self, text: str, end: int, scores: list[float], tokens: list[int]) -> tuple[float, int]:
-        """Score and token count of the best split of ``text[:end]``, given those of all shorter prefixes."""
-        width = len(text[end - 1].encode())
-        best, count = scores[end - 1] + width * self.byte_score, tokens[end - 1] + width
+            node = children.get(edge, 0)
+            if not node:
+                node = len(scores)
+                score, count = self.best_split(text, end, path)
+                scores.append(score)
+                tokens.append(count)
+                if end <= MAX_SHARED_LENGTH:
+                    children[edge] = node
+            path.append(node)
+        self[word] = tokens[node]
+        return tokens[node]
+
+    def best_split(self, text: str, end: int, path: list[int]) -> tuple[float, int]:
+        """Score and token count of the best split of ``text[:end]``; ``path`` has the nodes of all shorter prefixes."""
+        pieces, scores, tokens = self.pieces, self.scores, self.tokens
+        best, count = None, 0
         for length in self.lengths.get(text[max(0, end - 3) : end], (1, 2)):
-            own = self.pieces.get(text[end - length : end]) if length <= end else None
-            if own is not None:
-                score, n = scores[end - length] + own, tokens[end - length] + 1
-                if score > best or score == best and n < count:
-                    best, count = score, n
+            if length <= end and (own := pieces.get(text[end - length : end])) is not None:
+                node = path[-length]
+                score = scores[node] + own
+                if best is None or score > best or score == best and tokens[node] + 1 < count:
+                    best, count = score, tokens[node] + 1
+        if best is None:
+            width = len(text[end - 1].encode())
+            return scores[path[-1]] + width * self.byte_score, tokens[path[-1]] + width
         return best, count
 
     def count(self, text: str | None) -> int:

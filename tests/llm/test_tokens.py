@@ -34,11 +34,13 @@ def test_ids_and_decoded_text_equal_the_library(spark, library, texts):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
-def test_no_token_spans_a_cut():
+def test_texts_are_cut_at_white_space_only(library):
     codec = bpe.codec()
-    data = "Some words, and more.\n\nNew line".encode()
-    fragments = codec.fragments(data)
-    assert b"".join(fragments) == data and len(fragments) == 6
+    text = "Some words, and more.\n\n  New line\tétc. " * 200
+    fragments = codec.fragments(text.encode())
+    assert b"".join(fragments) == text.encode() and len(fragments) > 5
+    assert all(f[:1].isspace() and not g[-1:].isspace() for g, f in zip(fragments, fragments[1:]))
+    assert np.frombuffer(codec.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_clashing_columns_are_replaced(spark):
