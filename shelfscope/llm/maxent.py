@@ -105,8 +105,9 @@ class Vocabulary(dict):
         super().__init__(zip(words, range(len(words))))
         numbers = np.arange(len(words))
         tails = np.array([tail_class(w) for w in words], int)
-        self.classes = np.where(numbers < SINGLE_CLASSES, numbers, tails)
-        self.log_counts = np.log10(counts + 1.0)
+        # One more entry at the end stands for all other words.
+        self.classes = np.append(np.where(numbers < SINGLE_CLASSES, numbers, tails), 0)
+        self.log_counts = np.append(np.log10(counts + 1.0), 0.0)
         self.log_sizes = np.log10(class_sizes)
 
     def __missing__(self, word: bytes) -> int:
@@ -115,7 +116,7 @@ class Vocabulary(dict):
     def lookup(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Numbers, classes and context codes of ``words``."""
         numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        classes = np.where(numbers >= 0, self.classes[numbers], -1 - numbers)
+        classes = np.where(numbers >= 0, self.classes[np.maximum(numbers, -1)], -1 - numbers)
         return numbers, classes, np.where((numbers >= 0) & (numbers < CONTEXT_WORDS), numbers, CONTEXT_WORDS + classes)
 
 
@@ -260,7 +261,7 @@ class MaxentModel:
                         some = classes[at : at + BATCH]
                         chances[at : at + BATCH] = class_chances(weights, bias, features[:, at : at + BATCH])[np.arange(len(some)), some]
                     frequent, tail = numbers >= 0, classes >= SINGLE_CLASSES
-                    counts = np.where(frequent, known.log_counts[numbers], 0.0)
+                    counts = known.log_counts[np.maximum(numbers, -1)]
                     context = np.log10(chances) - np.where(tail, known.log_sizes[classes], counts)
                     starts = np.cumsum(lengths) - lengths
                     rare = [xxhash.xxh64_intdigest(words[i], 42) for i in np.flatnonzero(~frequent).tolist()]
