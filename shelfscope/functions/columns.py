@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfscope.schema import SCORE_PRICE_OFFSET, SCORE_SCALE, SCRAPE_WINDOW_END
+from shelfscope.schema import DOUBLE_COLUMNS, SCORE_PRICE_OFFSET, SCORE_SCALE, SCRAPE_WINDOW_END
 
 
 def category_slug(name: Column | str = "categoryName") -> Column:
@@ -46,10 +46,15 @@ def has_required(cols: tuple[str, ...] = ("asin", "title")) -> Column:
 
 
 def is_positive(cols: tuple[str, ...] = ("stars", "reviews", "price")) -> Column:
-    """True when each column is > 0.  Null fails; NaN is above every number."""
+    """True when each column is > 0.  Null fails; NaN is above every number.
+
+    NaN is asked for by itself: file statistics leave it out, so a filter on the
+    comparison alone could skip a file whose only passing value is NaN.
+    """
     cond = F.lit(True)
     for c in cols:
-        cond = cond & (F.col(c) > 0)
+        above = F.col(c) > 0
+        cond = cond & (above | F.isnan(c) if c in DOUBLE_COLUMNS else above)
     return cond
 
 
@@ -111,7 +116,7 @@ def is_late(ts: Column | str = "captured_at") -> Column:
 
 def strip_cr(line: Column | str = "line") -> Column:
     """The line without one trailing carriage return (CRLF files)."""
-    return F.regexp_replace(_col(line), "\r$", "")
+    return F.regexp_replace(_col(line), r"\r\z", "")
 
 
 def _col(c: Column | str) -> Column:

@@ -100,13 +100,14 @@ def distinct_products_approx(df: DataFrame, lg_k: int = DISTINCT_SKETCH_LG_K) ->
     """Per category: exact row count and an estimate of distinct product ids.
 
     Theta sketches merge across map tasks; below ``2 ** lg_k`` distinct ids a
-    sketch holds every id and the estimate is exact.
+    sketch holds every id and the estimate is exact.  Sketches skip empty
+    strings, so each id gets a character in front.
     """
     return (
         df.where(F.col("categoryName").isNotNull())
         .groupBy("categoryName")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.theta_sketch_estimate(F.theta_sketch_agg(F.col("asin"), F.lit(lg_k))).alias("approx_asins"),
+            F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("#"), "asin"), F.lit(lg_k))).alias("approx_asins"),
         )
     )

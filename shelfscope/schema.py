@@ -45,6 +45,9 @@ LISTING_SCHEMA = T.StructType(
     ]
 )
 
+# The columns that can hold NaN.
+DOUBLE_COLUMNS = tuple(f.name for f in LISTING_SCHEMA if isinstance(f.dataType, T.DoubleType))
+
 # The same fields, all read as text: used to tell an empty field from one
 # the typed read could not parse.
 LISTING_TEXT_SCHEMA = T.StructType(

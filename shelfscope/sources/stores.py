@@ -18,11 +18,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfscope.functions.columns import category_slug
 from shelfscope.schema import EXTRACT_SCHEMA, LISTING_SCHEMA
 from shelfscope.session import path_exists
 
@@ -108,6 +110,58 @@ def clear_partitions(
     return len(todo)
 
 
+def partition_files(spark: SparkSession, path: str, fmt: str, partition_col: str) -> dict[str, set[str]]:
+    """The data files of each partition of the table at ``path``; the empty partition value is ``""``."""
+    found: dict[str, set[str]] = {}
+    schema = T.StructType([T.StructField(partition_col, T.StringType())])
+    for file in spark.read.schema(schema).format(fmt).load(path).inputFiles() if path_exists(spark, path) else []:
+        folder = next(p for p in unquote(file).split("/") if p.startswith(f"{partition_col}="))
+        value = unquote(folder.partition("=")[2])
+        found.setdefault("" if value == "__HIVE_DEFAULT_PARTITION__" else value, set()).add(file)
+    return found
+
+
+def replace_table(
+    rows: DataFrame,
+    path: str,
+    schema: T.StructType,
+    partition_col: str,
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> None:
+    """Replace the whole partitioned table at ``path``, keeping the old one until ``rows`` are written.
+
+    The new partitions are staged and swapped in at the end of the write, so a
+    write that fails leaves the table as it was.  Partitions whose files are
+    all still there afterwards have no new rows and are cleared.
+    """
+    spark = rows.sparkSession
+    before = partition_files(spark, path, fmt, partition_col)
+    write_partitions(rows, path, [partition_col], fmt, options)
+    if before:
+        after = partition_files(spark, path, fmt, partition_col)
+        stale = [(value,) for value, files in sorted(before.items()) if files & after.get(value, set())]
+        clear_partitions(spark, path, schema, [partition_col], stale, fmt, options)
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files of the partitioned table at ``source`` to the same partitions of ``target``.
+
+    Each file keeps its name, which Spark makes unique, and is moved in one step.
+    """
+    jvm = spark.sparkContext._jvm
+    base, goal = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(goal)
+    for folder in fs.listStatus(base):
+        if folder.isDirectory():
+            partition = jvm.org.apache.hadoop.fs.Path(goal, folder.getPath().getName())
+            fs.mkdirs(partition)
+            for file in fs.listStatus(folder.getPath()):
+                if not fs.rename(file.getPath(), jvm.org.apache.hadoop.fs.Path(partition, file.getPath().getName())):
+                    raise OSError(f"can't move {file.getPath()} to {partition}")
+
+
 def read_store(
     spark: SparkSession,
     path: str,
@@ -133,13 +187,7 @@ def write_raw_layer(rows: DataFrame, path: str, replace_all: bool) -> None:
     """
     rows = rows.select(*RAW_LAYER_SCHEMA.fieldNames())
     if replace_all:
-        (
-            clustered(rows, ["file_id"])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("file_id")
-            .parquet(path)
-        )
+        replace_table(rows, path, RAW_LAYER_SCHEMA, "file_id")
     else:
         write_partitions(rows, path, ["file_id"])
 
@@ -155,6 +203,11 @@ def read_extract_store(
     return read_store(spark, path, EXTRACT_SCHEMA, fmt, options)
 
 
+def with_empty_slug(store: DataFrame) -> DataFrame:
+    """``store`` with the slug of the empty category name, which a partition folder can't hold, put back."""
+    return store.withColumn("category_slug", F.coalesce("category_slug", category_slug()))
+
+
 def replace_categories(
     spark: SparkSession,
     rows: DataFrame,
@@ -180,15 +233,7 @@ def replace_categories(
 
 def rebuild_store(rows: DataFrame, path: str, fmt: str = "parquet", options: Mapping[str, str] | None = None) -> None:
     """Replace the whole extract store, dropping categories no longer present."""
-    (
-        clustered(rows.select(*EXTRACT_SCHEMA.fieldNames()), ["category_slug"])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .options(**dict(options or {}))
-        .partitionBy("category_slug")
-        .format(fmt)
-        .save(path)
-    )
+    replace_table(rows.select(*EXTRACT_SCHEMA.fieldNames()), path, EXTRACT_SCHEMA, "category_slug", fmt, options)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -103,15 +103,13 @@ def merge_lists(k: int = REPORT_SIZE):
         return col.astype(float) if col.name in numeric else col
 
     def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        parts = [pdf[fields] for pdf in batches if len(pdf)]
-        if state.exists:
-            parts.append(pd.DataFrame(json.loads(state.get[0]), columns=fields))
-        if parts:
-            merged = pd.concat(parts, ignore_index=True).sort_values(
+        merged = pd.DataFrame(json.loads(state.get[0]) if state.exists else [], columns=fields)
+        for pdf in batches:
+            # Cut after each chunk: never more than k rows and one chunk are held.
+            both = pd.concat([merged, pdf[fields]], ignore_index=True) if len(merged) else pdf[fields]
+            merged = both.sort_values(
                 order, ascending=ascending, kind="mergesort", na_position="last", key=sort_key
             ).head(k)
-        else:
-            merged = pd.DataFrame(columns=fields)
         merged = merged.reset_index(drop=True)
         state.update((merged.to_json(orient="records"),))
         out = merged.copy()

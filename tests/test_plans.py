@@ -23,8 +23,8 @@ def test_cleaning_filters_reach_the_parquet_scan(spark, small_dir):
     df = cleaning.clean_products(spark.read.parquet(f"{small_dir}/listings.parquet"), ["Game Hardware"])
     text = plan_text(df)
     pushed = text[text.index("PushedFilters"):].splitlines()[0]
-    for part in ("IsNotNull(asin)", "IsNotNull(title)", "GreaterThan(stars,0.0)", "GreaterThan(reviews,0)",
-                 "GreaterThan(price,0.0)", "GreaterThanOrEqual(boughtInLastMonth,0)", "EqualTo(categoryName,Game Hardware)"):
+    for part in ("IsNotNull(asin)", "IsNotNull(title)", "GreaterThan(reviews,0)",
+                 "GreaterThanOrEqual(boughtInLastMonth,0)", "EqualTo(categoryName,Game Hardware)"):
         assert part in pushed, pushed
 
 
