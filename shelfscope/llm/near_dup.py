@@ -15,6 +15,8 @@ text without words (null and empty ones) is linked with nothing.
    depth of the comparison adapts to each region.
 3. Pairs whose signatures roughly agree are confirmed on the full sets: first
    each node's best partner, then those pairs that still join different groups.
+4. A region with more nodes than a node has neighbours may hide a link between
+   two groups.  There, all nodes of different groups are compared, in blocks.
 """
 
 from __future__ import annotations
@@ -40,6 +42,7 @@ KEY_BYTES = 16  # of a signature that an order sorts by
 # length in any order is (1 - 0.8^4)^21, or 0.00002.
 LEAST_PREFIX = 4
 NEIGHBOURS = 4
+BLOCK = 1000  # nodes of a crowded region that one block holds, about
 
 # Pairs whose signatures agree less than this below the wanted similarity are not confirmed.
 SIGNATURE_ERROR = 0.16
@@ -136,6 +139,71 @@ def neighbour_pairs(nodes: DataFrame) -> DataFrame:
     return rows.mapInPandas(pair, "a long, b long").distinct()
 
 
+def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of each (``region``, ``low``, ``high``) in turn, from batches sorted by these."""
+    held = None
+    for batch in batches:
+        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        keys = rows[["region", "low", "high"]].to_numpy()
+        starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1)]
+        for start, end in zip(starts, starts[1:]):
+            yield rows.iloc[start:end]
+        held = rows.iloc[starts[-1] :]
+    if held is not None and len(held):
+        yield held
+
+
+def crowded_pairs(nodes: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs of nodes of different ``group`` that share a crowded region and roughly agree.
+
+    The nodes of a region are dealt into blocks, those of its largest group
+    apart from the others, and each pair of blocks is compared on its own.  Two
+    blocks of the largest group never meet, so a huge group costs no more than
+    its size times the number of other nodes.
+    """
+    turned = F.concat("signature", "signature")
+    regions = F.transform(
+        F.sequence(F.lit(0), F.lit(ORDERS - 1)),
+        lambda t: F.xxhash64(t, F.substring(turned, t * STRIDE + 1, F.lit(LEAST_PREFIX))),
+    )
+    rows = nodes.select("node", "group", "signature", F.explode(regions).alias("region"))
+    crowded = rows.groupBy("region").agg(F.count("*").alias("n"), F.min("group").alias("first"), F.max("group").alias("last"))
+    crowded = checked_broadcast(crowded.where((F.col("n") > NEIGHBOURS + 1) & (F.col("first") != F.col("last"))).select("region"))
+    rows = rows.join(crowded, "region")
+    sizes = rows.groupBy("region", "group").count().groupBy("region")
+    sizes = sizes.agg(F.max_by("group", "count").alias("main"), F.max("count").alias("most"), F.sum("count").alias("n"))
+    others, mains = F.ceil((F.col("n") - F.col("most")) / BLOCK), F.ceil(F.col("most") / BLOCK)
+    sizes = checked_broadcast(sizes.select("region", "main", others.alias("others"), mains.alias("mains")))
+
+    of_main = F.col("group") == F.col("main")
+    part = F.xxhash64("node")
+    block = F.when(of_main, F.col("others") + F.pmod(part, "mains")).otherwise(F.pmod(part, "others"))
+    meets = F.when(of_main, F.col("others")).otherwise(F.col("others") + F.col("mains"))
+    rows = rows.join(sizes, "region").withColumn("block", block)
+    rows = rows.select("region", "node", "group", "signature", "block", F.explode(F.sequence(F.lit(0), meets - 1)).alias("other"))
+    rows = rows.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+    rows = rows.repartition("region", "low", "high").sortWithinPartitions("region", "low", "high")
+    enough = (similarity - SIGNATURE_ERROR) * HASHES
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for cell in cells(batches):
+            node, group, block = (cell[c].to_numpy() for c in ("node", "group", "block"))
+            signatures = np.frombuffer(b"".join(cell["signature"]), np.uint8).reshape(-1, HASHES)
+            low, high = cell["low"].iat[0], cell["high"].iat[0]
+            right = np.flatnonzero(block == high)
+            for i in np.flatnonzero(block == low):
+                near = right[group[right] != group[i]]
+                if low == high:
+                    near = near[near > i]
+                same = np.count_nonzero(signatures[near] == signatures[i], axis=1)
+                near, same = near[same >= enough], same[same >= enough]
+                if len(near):
+                    a, b = np.minimum(node[near], node[i]), np.maximum(node[near], node[i])
+                    yield pd.DataFrame({"a": a, "b": b, "agreement": same / HASHES})
+
+    return rows.mapInPandas(compare, "a long, b long, agreement double").distinct()
+
+
 def agreement(a: Column, b: Column) -> Column:
     """Share of equal bytes of two signatures."""
 
@@ -183,6 +251,26 @@ def confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, si
     return with_both(pairs, sets, "found").where(similar("found_a", "found_b")).select("a", "b")
 
 
+def joining_links(
+    pairs: DataFrame, known: DataFrame | None, docs: DataFrame, nodes: DataFrame, size: int, similarity: float
+) -> DataFrame:
+    """The ``known`` links and those of the ``pairs`` that are needed to connect the groups."""
+    best = pairs.groupBy("b").agg(F.max(F.struct("agreement", "a")).alias("best")).select(F.col("best.a").alias("a"), "b")
+    best = write_scratch(best, "best")
+    links = write_scratch(confirmed(best, docs, nodes, size, similarity), "links")
+    if known is not None:
+        links = links.unionByName(known)
+    groups = connected_components(links)
+    ends = pairs.select("a", "b")
+    for end in ("a", "b"):
+        ends = ends.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}")), end, "left")
+    apart = F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
+    rest = write_scratch(ends.where(apart).select("a", "b").join(best, ["a", "b"], "left_anti"), "rest")
+    if rest.isEmpty():
+        return links
+    return links.unionByName(write_scratch(confirmed(rest, docs, nodes, size, similarity), "links"))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``text_hash``, ``n_shingles`` and ``component_id``.
 
@@ -199,18 +287,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
     pairs = pairs.select("a", "b", agreement(F.col("signature_a"), F.col("signature_b")).alias("agreement"))
     pairs = write_scratch(pairs.where(F.col("agreement") >= similarity - SIGNATURE_ERROR), "pairs")
 
-    best = pairs.groupBy("b").agg(F.max(F.struct("agreement", "a")).alias("best")).select(F.col("best.a").alias("a"), "b")
-    links = write_scratch(confirmed(write_scratch(best, "best"), docs, nodes, size, similarity), "links")
+    links = joining_links(pairs, None, docs, nodes, size, similarity)
+    own_group = F.coalesce("component", "node")
+    grouped = nodes.join(connected_components(links), "node", "left").select("node", own_group.alias("group"), "signature")
+    hidden = crowded_pairs(write_scratch(grouped, "grouped"), similarity).join(pairs, ["a", "b"], "left_anti")
+    hidden = write_scratch(hidden, "hidden_pairs")
+    if not hidden.isEmpty():
+        links = joining_links(hidden, links, docs, nodes, size, similarity)
     groups = connected_components(links)
-    ends = pairs.select("a", "b")
-    for end in ("a", "b"):
-        ends = ends.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}")), end, "left")
-    apart = F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
-    rest = write_scratch(ends.where(apart).select("a", "b").join(best, ["a", "b"], "left_anti"), "rest")
-    if not rest.isEmpty():
-        groups = connected_components(links.unionByName(confirmed(rest, docs, nodes, size, similarity)))
 
-    grouped = nodes.join(groups, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
+    grouped = nodes.join(groups, "node", "left").select("node", "doc_id", own_group.alias("component"))
     names = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     grouped = grouped.join(names, "component").select("node", "component_id")
     return rows.join(grouped, "node", "left").select(
