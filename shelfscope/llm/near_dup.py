@@ -156,6 +156,7 @@ def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def crowded_pairs(nodes: DataFrame, similarity: float) -> DataFrame:
     """Distinct pairs of nodes of different ``group`` that share a crowded region and roughly agree.
 
+    Sets whose sizes differ too much to be similar are no pair.
     The nodes of a region are dealt into blocks, those of its largest group
     apart from the others, and each pair of blocks is compared on its own.  Two
     blocks of the largest group never meet, so a huge group costs no more than
@@ -166,7 +167,7 @@ def crowded_pairs(nodes: DataFrame, similarity: float) -> DataFrame:
         F.sequence(F.lit(0), F.lit(ORDERS - 1)),
         lambda t: F.xxhash64(t, F.substring(turned, t * STRIDE + 1, F.lit(LEAST_PREFIX))),
     )
-    rows = nodes.select("node", "group", "signature", F.explode(regions).alias("region"))
+    rows = nodes.select("node", "group", "n_shingles", "signature", F.explode(regions).alias("region"))
     crowded = rows.groupBy("region").agg(F.count("*").alias("n"), F.min("group").alias("first"), F.max("group").alias("last"))
     crowded = checked_broadcast(crowded.where((F.col("n") > NEIGHBOURS + 1) & (F.col("first") != F.col("last"))).select("region"))
     rows = rows.join(crowded, "region")
@@ -180,26 +181,27 @@ def crowded_pairs(nodes: DataFrame, similarity: float) -> DataFrame:
     block = F.when(of_main, F.col("others") + F.pmod(part, "mains")).otherwise(F.pmod(part, "others"))
     meets = F.when(of_main, F.col("others")).otherwise(F.col("others") + F.col("mains"))
     rows = rows.join(sizes, "region").withColumn("block", block)
-    rows = rows.select("region", "node", "group", "signature", "block", F.explode(F.sequence(F.lit(0), meets - 1)).alias("other"))
+    rows = rows.select("region", "node", "group", "n_shingles", "signature", "block", F.explode(F.sequence(F.lit(0), meets - 1)).alias("other"))
     rows = rows.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
     rows = rows.repartition("region", "low", "high").sortWithinPartitions("region", "low", "high")
-    enough = (similarity - SIGNATURE_ERROR) * HASHES
+    enough, percent = (similarity - SIGNATURE_ERROR) * HASHES, round(100 * similarity)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for cell in cells(batches):
-            node, group, block = (cell[c].to_numpy() for c in ("node", "group", "block"))
+            node, group, n, block = (cell[c].to_numpy() for c in ("node", "group", "n_shingles", "block"))
             signatures = np.frombuffer(b"".join(cell["signature"]), np.uint8).reshape(-1, HASHES)
             low, high = cell["low"].iat[0], cell["high"].iat[0]
             right = np.flatnonzero(block == high)
+            found = []
             for i in np.flatnonzero(block == low):
-                near = right[group[right] != group[i]]
-                if low == high:
-                    near = near[near > i]
+                near = right[right > i] if low == high else right
+                alike = 100 * np.minimum(n[near], n[i]) >= percent * np.maximum(n[near], n[i])
+                near = near[alike & (group[near] != group[i])]
                 same = np.count_nonzero(signatures[near] == signatures[i], axis=1)
                 near, same = near[same >= enough], same[same >= enough]
-                if len(near):
-                    a, b = np.minimum(node[near], node[i]), np.maximum(node[near], node[i])
-                    yield pd.DataFrame({"a": a, "b": b, "agreement": same / HASHES})
+                found.append((np.minimum(node[near], node[i]), np.maximum(node[near], node[i]), same / HASHES))
+            if found:
+                yield pd.DataFrame(dict(zip(("a", "b", "agreement"), map(np.concatenate, zip(*found)))))
 
     return rows.mapInPandas(compare, "a long, b long, agreement double").distinct()
 
@@ -230,25 +232,19 @@ def confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, si
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = checked_broadcast(nodes.join(ends, "node").select("node", F.col("doc_id").alias("own_id"), F.col("text_hash").alias("own_text")))
 
-    @F.pandas_udf("binary")
+    @F.pandas_udf("array<long>")
     def shingle_set(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         shingler = Shingler(size)
         for texts in batches:
-            yield pd.Series([shingler.shingles(t).tobytes() for t in texts], dtype=object)
-
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        found = []
-        for x, y in zip(left, right):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            found.append(100 * shared >= percent * (len(x) + len(y) - shared))
-        return pd.Series(found, dtype=bool)
+            yield pd.Series([shingler.shingles(t).view(np.int64) for t in texts], dtype=object)
 
     same = docs["doc_id"].eqNullSafe(wanted["own_id"]) & (F.xxhash64(docs["text"]) == wanted["own_text"])
     texts = docs.join(wanted, same).select("node", "text").dropDuplicates(["node"])
     sets = write_scratch(texts.select("node", shingle_set("text").alias("found")), "shingle_sets")
-    return with_both(pairs, sets, "found").where(similar("found_a", "found_b")).select("a", "b")
+    shared = F.size(F.array_intersect("found_a", "found_b"))
+    # The same as 100 * shared >= percent * union.
+    similar = shared * (100 + percent) >= percent * (F.size("found_a") + F.size("found_b"))
+    return with_both(pairs, sets, "found").where(similar).select("a", "b")
 
 
 def joining_links(
@@ -280,7 +276,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
     """
     docs = docs.select("doc_id", "text")
     rows = write_scratch(signed(docs, size), "signatures")
-    nodes = rows.where("node is not null").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash", "signature")).alias("one"))
+    nodes = rows.where("node is not null").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash", "n_shingles", "signature")).alias("one"))
     nodes = write_scratch(nodes.select("node", "one.*"), "nodes")
 
     pairs = with_both(neighbour_pairs(nodes), nodes, "signature")
@@ -289,7 +285,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
 
     links = joining_links(pairs, None, docs, nodes, size, similarity)
     own_group = F.coalesce("component", "node")
-    grouped = nodes.join(connected_components(links), "node", "left").select("node", own_group.alias("group"), "signature")
+    grouped = nodes.join(connected_components(links), "node", "left").select("node", own_group.alias("group"), "n_shingles", "signature")
     hidden = crowded_pairs(write_scratch(grouped, "grouped"), similarity).join(pairs, ["a", "b"], "left_anti")
     hidden = write_scratch(hidden, "hidden_pairs")
     if not hidden.isEmpty():
