@@ -16,6 +16,8 @@ TABLES = [
     "landed_files",
     "category_extracts",
     "report_store",
+    "report_publications",
+    "report_versions",
     "category_requests",
 ]
 
