@@ -1,32 +1,40 @@
-"""Text probabilities from a hashed maximum-entropy model with word classes.
-
-The probability of a word is that of its class, given the words before it, times
-its share of the class.  The most frequent words are classes of their own; other
-words are classed by their last two bytes.  The class is predicted by a softmax
-over hashed features: the previous word, the previous two together, and the word
-two places back alone.
-
-Learning takes two passes.  Word counts over all training texts give the words'
-shares of their classes.  Then every training text is used once for gradient
-updates: in each of ``ROUNDS`` rounds all tasks start from the same weights, learn
-from their part of the round's texts, and the weighted mean of their changes
-becomes the next round's start.
+"""Text probabilities from a maximum-entropy model of words given the words before them.
+
+Words are the leaves of a binary tree, frequent ones near its root.  A word's
+probability is the product of the turns on the way to it, and each turn is a
+logistic model over context features: the previous word, the word two places back,
+and both together.  Word counts are the bias of every turn.  Words beyond the most
+frequent ones share a leaf with others of the same ending, and have their share of
+its probability by their counts.
+
+The weights grow with the texts and are never held in one place.  Every token goes
+to the shard of its previous word, whose weights are learned there from the training
+tokens and used there for the tokens to score.  So a weight of the word two places
+back belongs to one shard of previous words.  The number of shards follows the number
+of training tokens.  A very frequent previous word is spread over several shards by
+the word before it and, where that is very frequent too, by text; equal texts always
+get equal scores.
+
+Weights are found by iterative scaling: for one kind of feature after the other, each
+weight makes the expected number of right turns equal the number seen, held back by
+``PRIOR`` turns that go as expected.
 
 A text is lower-cased (A-Z), split at ``[\\x20\\x09-\\x0D]`` and closed by an end
 token.  A null text counts as empty: only the end token.  Words never seen in
-training share one unseen word's place in their class.
+training share one unseen word's place in the leaf of their ending.
 """
 
 from __future__ import annotations
 
+import heapq
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,25 +45,22 @@ from shelfscope.session import read_table
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 END = b"\n"  # can't be a word
 
-SINGLE_CLASSES = 24  # the most frequent words
-CLASSES = 64
+ENDINGS = 128  # leaves for the words that have none of their own
 
 # Words whose counts every worker holds, about 15 MB at most; the rest are looked up by a join.
 FREQUENT_WORDS = 1 << 17
 
-FEATURES = 1 << 13
-CONTEXT_WORDS = 4096  # words with a feature of their own; others share that of their class
-BATCH = 4096
-ROUNDS = 3
-RATE = 0.3
-BLOCK = 512  # rows of the weights that travel together
+SHARD_TOKENS = 1 << 18  # training tokens in a shard, on average
+PRIOR = (8.0, 16.0, 8.0)  # for the previous word, the one before it, and both
+ROOM = 2  # places for each turn taken in a context, so that few nodes share a weight
+GROUP = 1 << 16  # tokens looked up or scored together
 
 # Words a counting task holds before it passes them on.
 HELD_WORDS = 400_000
 
 
-def tail_class(word: bytes) -> int:
-    return SINGLE_CLASSES + zlib.crc32(word[-2:]) % (CLASSES - SINGLE_CLASSES)
+def ending(word: bytes) -> int:
+    return zlib.crc32(word[-2:]) % ENDINGS
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -63,12 +68,12 @@ def tokens(text: str | None) -> list[bytes]:
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """``word``, its class unless it becomes one itself, and ``n``, how often it occurs in ``text``."""
+    """``word``, its ``ending`` and ``n``, how often it occurs in ``text``."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def counted() -> pd.DataFrame:
             words = list(held)
-            return pd.DataFrame({"word": words, "tail": [tail_class(w) for w in words], "n": list(held.values())})
+            return pd.DataFrame({"word": words, "ending": [ending(w) for w in words], "n": list(held.values())})
 
         held: Counter[bytes] = Counter()
         for batch in batches:
@@ -79,8 +84,8 @@ def word_counts(texts: DataFrame) -> DataFrame:
                     held.clear()
         yield counted()
 
-    counts = texts.select("text").mapInPandas(count, "word binary, tail int, n long")
-    return counts.groupBy("word", "tail").agg(F.sum("n").alias("n"))
+    counts = texts.select("text").mapInPandas(count, "word binary, ending int, n long")
+    return counts.groupBy("word", "ending").agg(F.sum("n").alias("n"))
 
 
 def frequent_words(counts: DataFrame) -> tuple[list[bytes], np.ndarray]:
@@ -98,171 +103,252 @@ def frequent_words(counts: DataFrame) -> tuple[list[bytes], np.ndarray]:
     return [word for _, word in rows], np.array([n for n, _ in rows], np.int64)
 
 
+class Tree(NamedTuple):
+    """A Huffman tree: the turns to leaf ``i`` are ``first[i]`` to ``first[i + 1]`` of ``nodes`` and ``right``."""
+
+    first: np.ndarray
+    nodes: np.ndarray
+    right: np.ndarray
+    bias: np.ndarray  # log odds of a right turn at each node
+
+    def turns(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many turns lead to each of ``leaves``, and the positions of all of them."""
+        lengths = self.first[leaves + 1] - self.first[leaves]
+        ends = np.cumsum(lengths)
+        return lengths, np.arange(lengths.sum()) + np.repeat(self.first[leaves] - ends + lengths, lengths)
+
+
+def huffman_tree(counts: np.ndarray) -> Tree:
+    n = len(counts)
+    heap = [(c, i) for i, c in enumerate(counts.tolist())]
+    heapq.heapify(heap)
+    parent, is_right, bias = np.zeros(2 * n - 1, np.int64), np.zeros(2 * n - 1, bool), np.zeros(n - 1, np.float32)
+    for node in range(n - 1):
+        (left, a), (right, b) = heapq.heappop(heap), heapq.heappop(heap)
+        parent[[a, b]], is_right[b], bias[node] = n + node, True, np.log(right / left)
+        heapq.heappush(heap, (left + right, n + node))
+    leaves, at, steps = np.arange(n), np.arange(n), []
+    while len(at):
+        steps.append((leaves, parent[at] - n, is_right[at]))
+        leaves, at = leaves[parent[at] < 2 * n - 2], parent[at][parent[at] < 2 * n - 2]
+    leaf, nodes, right = map(np.concatenate, zip(*steps))
+    order = np.argsort(leaf, kind="stable")
+    first = np.concatenate([[0], np.cumsum(np.bincount(leaf, minlength=n))])
+    return Tree(first, nodes[order].astype(np.int32), right[order], bias)
+
+
+def mixed(*parts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each column of ``parts``."""
+    found = np.zeros(len(parts[0]), np.uint64)
+    for part in parts:
+        found = (found ^ part.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        found ^= found >> np.uint64(32)
+    return found
+
+
 class Vocabulary(dict):
-    """Number of each frequent word; -1 minus the class for any other word."""
+    """The leaf of each word, and the shards of contexts."""
 
-    def __init__(self, words: list[bytes], counts: np.ndarray, class_sizes: np.ndarray):
+    def __init__(self, words: list[bytes], counts: np.ndarray, ending_sizes: np.ndarray, n_tokens: int):
         super().__init__(zip(words, range(len(words))))
-        numbers = np.arange(len(words))
-        tails = np.array([tail_class(w) for w in words], int)
-        # One more entry at the end stands for all other words.
-        self.classes = np.append(np.where(numbers < SINGLE_CLASSES, numbers, tails), 0)
-        self.log_counts = np.append(np.log10(counts + 1.0), 0.0)
-        self.log_sizes = np.log10(class_sizes)
+        self.n_frequent = len(words)
+        self.start = len(words) + ENDINGS  # stands before the first word
+        self.log_counts = np.log10(np.append(counts + 1.0, np.ones(ENDINGS)))
+        self.log_sizes = np.log10(np.append(np.ones(len(words)), ending_sizes))
+        sizes = np.append(counts + 1.0, ending_sizes)
+        self.tree = huffman_tree(sizes)
+        self.n_shards = 1 + n_tokens // SHARD_TOKENS
+        # As many texts start as end.
+        self.spread = np.ceil(4 * np.append(sizes, sizes[self[END]]) / SHARD_TOKENS).astype(np.int64)
 
     def __missing__(self, word: bytes) -> int:
-        return -1 - tail_class(word)
-
-    def lookup(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Numbers, classes and context codes of ``words``."""
-        numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        classes = np.where(numbers >= 0, self.classes[np.maximum(numbers, -1)], -1 - numbers)
-        return numbers, classes, np.where((numbers >= 0) & (numbers < CONTEXT_WORDS), numbers, CONTEXT_WORDS + classes)
+        return self.n_frequent + ending(word)
 
+    def shards(self, last: np.ndarray, skip: np.ndarray, salts: np.ndarray) -> np.ndarray:
+        by_skip = self.spread[last]
+        by_text = np.minimum(by_skip, self.spread[skip])
+        return (mixed(last, mixed(skip) % by_skip.astype(np.uint64), salts % by_text) % np.uint64(self.n_shards)).astype(np.int64)
 
-def context_features(codes: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The feature rows of every token, one line for each kind; ``places`` gives each token's place in its text."""
-    last, skip = np.full((2, len(codes)), CONTEXT_WORDS + CLASSES, np.uint64)
-    last[1:] = np.where(places[1:] >= 1, codes[:-1], last[1:])
-    skip[2:] = np.where(places[2:] >= 2, codes[:-2], skip[2:])
-    kinds = (last, skip + np.uint64(1 << 20), last * np.uint64(1 << 21) + skip + np.uint64(1 << 42))
-    return np.stack([(k * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(51)).astype(np.int64) for k in kinds])
 
-
-def class_chances(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Softmax over the classes for each token.
-
-    The exponential is (1 + x / 1024)^1024, which needs only multiplications;
-    the scores are held within 60 of 0, far beyond what they reach.
-    """
-    scores = weights[features[0]]
-    for rows in features[1:]:
-        scores += weights[rows]
-    scores += bias
-    np.clip(scores, -60, 60, out=scores)
-    scores *= np.float32(1 / 1024)
-    scores += 1
-    for _ in range(10):
-        scores *= scores
-    scores /= (scores @ np.ones(CLASSES, np.float32))[:, None]
-    return scores
-
-
-def learn_batch(weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, features: np.ndarray, classes: np.ndarray) -> None:
-    """One gradient step on a batch of tokens; a feature's steps shrink with the times it was ``seen``."""
-    slope = class_chances(weights, bias, features)
-    slope[np.arange(len(classes)), classes] -= 1
-    every = np.arange(CLASSES)
-    for rows in features:
-        seen += np.bincount(rows, minlength=FEATURES)
-        step = slope * (-RATE / np.sqrt(seen[rows])).astype(np.float32)[:, None]
-        np.add.at(weights.reshape(-1), (rows[:, None] * CLASSES + every).reshape(-1), step.reshape(-1))
-
-
-def batches_of_tokens(texts: Iterator[str | None], vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, ...]]:
-    """Features, classes and numbers of the tokens of each text, several short texts together."""
+def groups_of_tokens(texts: Iterator[str | None], vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]]:
+    """Leaves, text lengths, text hashes and words of the tokens, several short texts together."""
     words: list[bytes] = []
     lengths: list[int] = []
+    salts: list[int] = []
 
-    def found() -> tuple[np.ndarray, ...]:
-        numbers, classes, codes = vocabulary.lookup(words)
-        places = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        return context_features(codes, places), classes, numbers, np.array(lengths), words
+    def found() -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+        return np.fromiter(map(vocabulary.__getitem__, words), np.int64, len(words)), np.array(lengths), np.array(salts), words
 
     for text in texts:
         own = tokens(text)
         words += own
         lengths.append(len(own))
-        if len(words) >= 16 * BATCH:
+        salts.append(zlib.crc32((text or "").encode()))
+        if len(words) >= GROUP:
             yield found()
-            words, lengths = [], []
+            words, lengths, salts = [], [], []
     if words:
         yield found()
 
 
-def mean_change(changes: DataFrame) -> DataFrame:
-    """Mean of the tasks' changes by block, weighted by their tokens; in two steps, so that no group is large."""
-
-    def mean(group: pd.DataFrame) -> pd.DataFrame:
-        total = sum(n * np.frombuffer(c, np.float32) for n, c in zip(group["n"], group["change"]))
-        n = group["n"].sum()
-        row = {"block": group["block"].iloc[0], "part": 0, "n": n, "change": (total / n).astype(np.float32).tobytes()}
-        return pd.DataFrame([row])
-
-    schema = "block int, part int, n long, change binary"
-    return changes.groupBy("block", "part").applyInPandas(mean, schema).groupBy("block").applyInPandas(mean, schema)
+def packets(vocabulary: Vocabulary, leaves: np.ndarray, lengths: np.ndarray, salts: np.ndarray) -> tuple[list[int], list[bytes]]:
+    """The tokens of each shard: leaf, previous leaf, the one before it, and number of the text."""
+    texts = np.repeat(np.arange(len(lengths)), lengths)
+    places = np.arange(len(leaves)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    last, skip = np.full((2, len(leaves)), vocabulary.start)
+    last[1:] = np.where(places[1:] >= 1, leaves[:-1], vocabulary.start)
+    skip[2:] = np.where(places[2:] >= 2, leaves[:-2], vocabulary.start)
+    shards = vocabulary.shards(last, skip, salts[texts])
+    order = np.argsort(shards, kind="stable")
+    rows = np.stack([leaves, last, skip, texts]).astype("<i4")[:, order]
+    found, first = np.unique(shards[order], return_index=True)
+    # Bytes of equal weight stand together, which compresses well.
+    parts = [rows[:, a:b].reshape(-1, 1).view(np.uint8).T.tobytes() for a, b in zip(first, [*first[1:], len(leaves)])]
+    return found.tolist(), parts
+
+
+def unpacked(packet: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packet, np.uint8).reshape(4, -1).T).view("<i4").reshape(4, -1)
+
+
+class ContextWeights:
+    """The weights of one kind of context: each context seen in training has ``ROOM`` places for every turn taken in it."""
+
+    def __init__(self, keys: np.ndarray, lengths: np.ndarray):
+        self.keys, number = np.unique(keys, return_inverse=True)
+        self.sizes = np.append(ROOM * np.bincount(number, lengths, len(self.keys)), 0).astype(np.uint64)
+        self.first = np.cumsum(self.sizes) - self.sizes
+        self.weights = np.zeros(int(self.sizes.sum()) + 1, np.float32)  # the last place is that of contexts never seen
+
+    def places(self, keys: np.ndarray, lengths: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The place of each turn at ``nodes``, of which each of ``keys`` has ``lengths``."""
+        number = np.searchsorted(self.keys, keys)
+        number[np.append(self.keys, -1)[number] != keys] = len(self.keys)
+        at = nodes * np.repeat(self.sizes[number], lengths)
+        at >>= np.uint64(32)
+        at += np.repeat(self.first[number], lengths)
+        return at.view(np.int64)
+
+    def learn(self, at: np.ndarray, right: np.ndarray, scores: np.ndarray, prior: float) -> None:
+        """Match the right turns expected by ``scores`` at each place with those seen."""
+        size = len(self.weights)
+        n, seen = np.bincount(at, minlength=size), np.bincount(at[right], minlength=size)
+        expected = np.bincount(at, 1 / (1 + np.exp(-scores)), size)
+        used = np.flatnonzero(n)
+        n, seen = n[used].astype(np.float32), seen[used].astype(np.float32)
+        chance = np.clip(expected[used].astype(np.float32) / n, 1e-6, 1 - 1e-6)
+        self.weights[used] = np.log((seen / chance + prior) / ((n - seen) / (1 - chance) + prior))
+
+
+class ShardWeights:
+    """The weights of one shard, learned from its training tokens."""
+
+    def __init__(self, tree: Tree, rows: np.ndarray):
+        self.tree, self.kinds = tree, []
+        rows = rows[:, np.lexsort((rows[2], rows[1]))]
+        lengths, turn = tree.turns(rows[0])
+        nodes, right = tree.nodes[turn], tree.right[turn]
+        scores, hashes = tree.bias[nodes], self.hashes(nodes)
+        for keys, prior in zip(self.contexts(rows), PRIOR):
+            kind = ContextWeights(keys, lengths)
+            at = kind.places(keys, lengths, hashes)
+            kind.learn(at, right, scores, prior)
+            scores += kind.weights[at]
+            self.kinds.append(kind)
+
+    @staticmethod
+    def contexts(rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        last, skip = rows[1:3].astype(np.int64)
+        return last, skip, last << 32 | skip
+
+    @staticmethod
+    def hashes(nodes: np.ndarray) -> np.ndarray:
+        return (nodes.astype(np.uint32) * np.uint32(0x9E3779B1)).astype(np.uint64)
+
+    def log_chances(self, rows: np.ndarray) -> np.ndarray:
+        """Base-10 logarithm of each token's chance to be its leaf."""
+        lengths, turn = self.tree.turns(rows[0])
+        nodes = self.tree.nodes[turn]
+        scores, hashes = self.tree.bias[nodes], self.hashes(nodes)
+        for keys, kind in zip(self.contexts(rows), self.kinds):
+            scores += kind.weights[kind.places(keys, lengths, hashes)]
+        chances = np.log1p(np.exp(np.where(self.tree.right[turn], -scores, scores)))
+        return np.add.reduceat(chances, np.cumsum(lengths) - lengths, dtype=np.float64) / -np.log(10)
 
 
 class MaxentModel:
-    """The learned vocabulary, counts and weights, shared with the workers."""
+    """The counted words, shared with the workers, and the texts that each shard learns from."""
 
     def __init__(self, texts: DataFrame):
-        """Learn from ``text`` of all rows of ``texts``, which has a ``doc_id`` too."""
+        """Learn from ``text`` of all rows of ``texts``."""
         self.spark = texts.sparkSession
+        self.texts = texts.select("text")
         self.counts = write_scratch(word_counts(texts), "word_counts")
         words, counts = frequent_words(self.counts)
-        totals = self.counts.groupBy("tail").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
+        totals = self.counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
         self.n_tokens, self.n_words = sum(r.n for r in totals), sum(r.words for r in totals)
-        # Tokens, words and one unseen word of each class, without the words that are classes themselves.
-        sizes = np.ones(CLASSES)
+        # Tokens, words and one unseen word of each ending, without the words that have their own leaf.
+        sizes = np.ones(ENDINGS)
         for r in totals:
-            sizes[r.tail] += r.n + r.words
-        for word, n in zip(words[:SINGLE_CLASSES], counts):
-            sizes[tail_class(word)] -= n + 1
-        shares = sizes.copy()
-        shares[: min(SINGLE_CLASSES, len(words))] = counts[:SINGLE_CLASSES] + 1
-        self.bias = np.log(shares / shares.sum()).astype(np.float32)
-        self.vocabulary = self.spark.sparkContext.broadcast(Vocabulary(words, counts, sizes))
-        self.weights = np.zeros((FEATURES, CLASSES), np.float32)
-        for k in range(ROUNDS):
-            self.learn(texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == k).select("text"))
-
-    def learn(self, texts: DataFrame) -> None:
-        """One round of gradient updates."""
-        shared, vocabulary, bias = self.spark.sparkContext.broadcast(self.weights), self.vocabulary, self.bias
-
-        def descend(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            weights, n = shared.value.copy(), 0
-            seen = np.ones(FEATURES)
-            for features, classes, *_ in batches_of_tokens((t for f in frames for t in f["text"]), vocabulary.value):
-                for at in range(0, len(classes), BATCH):
-                    learn_batch(weights, seen, bias, features[:, at : at + BATCH], classes[at : at + BATCH])
-                n += len(classes)
-            if n:
-                weights -= shared.value
-                blocks = range(FEATURES // BLOCK)
-                changes = [weights[b * BLOCK : (b + 1) * BLOCK].tobytes() for b in blocks]
-                yield pd.DataFrame({"block": blocks, "part": TaskContext.get().partitionId() % 64, "n": n, "change": changes})
-
-        changes = texts.mapInPandas(descend, "block int, part int, n long, change binary")
-        # As many rows as the weights have blocks: 2 MB in all.
-        weights = self.weights.copy()
-        for row in mean_change(changes).collect():
-            weights[row.block * BLOCK : (row.block + 1) * BLOCK] += np.frombuffer(row.change, np.float32).reshape(BLOCK, CLASSES)
-        self.weights = weights
-        shared.unpersist()
+            sizes[r.ending] += r.n + r.words
+        np.subtract.at(sizes, np.array([ending(w) for w in words], int), counts + 1)
+        self.vocabulary = self.spark.sparkContext.broadcast(Vocabulary(words, counts, sizes, self.n_tokens))
+
+    def lessons(self) -> DataFrame:
+        """The training tokens of each ``shard``."""
+        vocabulary = self.vocabulary
+
+        def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                groups = [g[:3] for g in groups_of_tokens(frame["text"], vocabulary.value)]
+                if groups:
+                    shards, parts = packets(vocabulary.value, *map(np.concatenate, zip(*groups)))
+                    yield pd.DataFrame({"shard": shards, "packet": parts})
+
+        return self.texts.mapInPandas(pack, "shard int, packet binary")
+
+    def context_scores(self, asked: DataFrame) -> DataFrame:
+        """``row`` and ``context``, the logarithm of the chance of its leaves, for the packets of ``asked``."""
+        vocabulary = self.vocabulary
+
+        def learn_and_score(group: pd.DataFrame) -> pd.DataFrame:
+            learned = group["first_row"] < 0
+            lessons = [unpacked(p) for p in group["packet"][learned]]
+            model = ShardWeights(vocabulary.value.tree, np.concatenate([np.zeros((4, 0), np.int32), *lessons], axis=1))
+            found = []
+            for first_row, packet in zip(group["first_row"][~learned], group["packet"][~learned]):
+                rows = unpacked(packet)
+                chances = np.concatenate([model.log_chances(rows[:, at : at + GROUP]) for at in range(0, rows.shape[1], GROUP)])
+                texts, first = np.unique(rows[3], return_index=True)
+                found.append((first_row, texts.astype("<i4").tobytes(), np.add.reduceat(chances, first).astype("<f4").tobytes()))
+            return pd.DataFrame(found, columns=["first_row", "texts", "sums"])
+
+        def add_up(group: pd.DataFrame) -> pd.DataFrame:
+            texts = np.frombuffer(b"".join(group["texts"]), "<i4")
+            sums = np.bincount(texts, np.frombuffer(b"".join(group["sums"]), "<f4"))
+            return pd.DataFrame({"row": group["first_row"].iloc[0] + np.arange(len(sums)), "context": sums})
+
+        both = self.lessons().select("shard", F.lit(-1).cast("long").alias("first_row"), "packet").unionByName(asked)
+        parts = both.groupBy("shard").applyInPandas(learn_and_score, "first_row long, texts binary, sums binary")
+        return parts.groupBy("first_row").applyInPandas(add_up, "row long, context double")
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row of ``docs``: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
         ``score`` is the base-10 logarithm of the model's probability of ``text``,
-        ``base_score`` that of word counts with one added to each.
+        ``base_score`` that of word counts with one added to each.  The shards'
+        weights are learned anew in each call.
         """
-        shared, vocabulary, bias = self.spark.sparkContext.broadcast(self.weights), self.vocabulary, self.bias
+        vocabulary = self.vocabulary
 
-        @F.pandas_udf("n_tokens long, n_known long, counts double, context double, rare array<long>")
-        def score(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            known, weights = vocabulary.value, shared.value
+        @F.pandas_udf("n_tokens long, n_known long, counts double, sizes double, rare array<long>, shards array<int>, packets array<binary>")
+        def look_up(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            known = vocabulary.value
             for texts in series:
-                parts = []
-                for features, classes, numbers, lengths, words in batches_of_tokens(texts, known):
-                    chances = np.empty(len(classes))
-                    for at in range(0, len(classes), BATCH):
-                        some = classes[at : at + BATCH]
-                        chances[at : at + BATCH] = class_chances(weights, bias, features[:, at : at + BATCH])[np.arange(len(some)), some]
-                    frequent, tail = numbers >= 0, classes >= SINGLE_CLASSES
-                    counts = known.log_counts[np.maximum(numbers, -1)]
-                    context = np.log10(chances) - np.where(tail, known.log_sizes[classes], counts)
+                parts, groups = [], []
+                for leaves, lengths, salts, words in groups_of_tokens(texts, known):
+                    groups.append((leaves, lengths, salts))
+                    frequent = leaves < known.n_frequent
                     starts = np.cumsum(lengths) - lengths
                     rare = [xxhash.xxh64_intdigest(words[i], 42) for i in np.flatnonzero(~frequent).tolist()]
                     ends = np.cumsum(np.add.reduceat(~frequent, starts, dtype=np.int64))
@@ -270,25 +356,31 @@ class MaxentModel:
                     parts.append(pd.DataFrame({
                         "n_tokens": lengths,
                         "n_known": np.add.reduceat(frequent, starts, dtype=np.int64),
-                        "counts": np.add.reduceat(counts, starts),
-                        "context": np.add.reduceat(context, starts),
+                        "counts": np.add.reduceat(known.log_counts[leaves], starts),
+                        "sizes": np.add.reduceat(np.where(frequent, known.log_counts[leaves], known.log_sizes[leaves]), starts),
                         "rare": [rare[i:j] for i, j in zip([0, *ends], ends)],
                     }))
-                yield pd.concat(parts, ignore_index=True)
+                found = pd.concat(parts, ignore_index=True)
+                # The first row carries the tokens of all.
+                for name, values in zip(("shards", "packets"), packets(known, *map(np.concatenate, zip(*groups)))):
+                    found[name] = pd.Series([values, *[None] * (len(found) - 1)], dtype=object)
+                yield found
 
         row = F.monotonically_increasing_id().alias("row")
-        scored = write_scratch(docs.select(row, "doc_id", score("text").alias("own")).select("row", "doc_id", "own.*"), "scored")
+        scored = write_scratch(docs.select(row, "doc_id", look_up("text").alias("own")).select("row", "doc_id", "own.*"), "scored")
+        asked = scored.where(F.col("shards").isNotNull()).select(F.col("row").alias("first_row"), F.inline(F.arrays_zip("shards", "packets")))
+        context = self.context_scores(asked.select(F.col("shards").alias("shard"), "first_row", F.col("packets").alias("packet")))
         # The hash that Spark's xxhash64 gives a word is the one the workers computed.
         counts = self.counts.select(F.xxhash64("word").alias("word_hash"), "n")
         looked_up = scored.select("row", F.explode("rare").alias("word_hash")).join(counts, "word_hash")
         rare = looked_up.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1.0)).alias("rare_counts"), F.count("*").alias("rare_known"))
         total = F.col("counts") + F.coalesce("rare_counts", F.lit(0.0))
-        return scored.join(rare, "row", "left").select(
+        return scored.join(context, "row").join(rare, "row", "left").select(
             "doc_id",
             "n_tokens",
             (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
             (total - F.col("n_tokens") * float(np.log10(self.n_tokens + self.n_words + 1))).alias("base_score"),
-            (total + F.col("context")).alias("score"),
+            (total - F.col("sizes") + F.col("context")).alias("score"),
         )
 
 
