@@ -35,7 +35,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.broadcast import write_scratch
@@ -50,10 +50,11 @@ ENDINGS = 128  # leaves for the words that have none of their own
 # Words whose counts every worker holds, about 15 MB at most; the rest are looked up by a join.
 FREQUENT_WORDS = 1 << 17
 
-SHARD_TOKENS = 1 << 18  # training tokens in a shard, on average
+SHARD_TOKENS = 1 << 17  # training tokens in a shard, on average
 PRIOR = (8.0, 16.0, 8.0)  # for the previous word, the one before it, and both
 ROOM = 2  # places for each turn taken in a context, so that few nodes share a weight
-GROUP = 1 << 16  # tokens looked up or scored together
+GROUP = 1 << 19  # tokens looked up and sent together
+BATCH = 1 << 15  # tokens scored together
 
 # Words a counting task holds before it passes them on.
 HELD_WORDS = 400_000
@@ -191,8 +192,10 @@ def groups_of_tokens(texts: Iterator[str | None], vocabulary: Vocabulary) -> Ite
         yield found()
 
 
-def packets(vocabulary: Vocabulary, leaves: np.ndarray, lengths: np.ndarray, salts: np.ndarray) -> tuple[list[int], list[bytes]]:
-    """The tokens of each shard: leaf, previous leaf, the one before it, and number of the text."""
+def packets(
+    vocabulary: Vocabulary, leaves: np.ndarray, lengths: np.ndarray, salts: np.ndarray, taught: np.ndarray
+) -> tuple[list[int], list[bytes]]:
+    """The tokens of each shard: leaf, previous leaf, the one before it, and the text's number, doubled, plus 1 if ``taught``."""
     texts = np.repeat(np.arange(len(lengths)), lengths)
     places = np.arange(len(leaves)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     last, skip = np.full((2, len(leaves)), vocabulary.start)
@@ -200,7 +203,7 @@ def packets(vocabulary: Vocabulary, leaves: np.ndarray, lengths: np.ndarray, sal
     skip[2:] = np.where(places[2:] >= 2, leaves[:-2], vocabulary.start)
     shards = vocabulary.shards(last, skip, salts[texts])
     order = np.argsort(shards, kind="stable")
-    rows = np.stack([leaves, last, skip, texts]).astype("<i4")[:, order]
+    rows = np.stack([leaves, last, skip, (2 * np.arange(len(lengths)) + taught)[texts]]).astype("<i4")[:, order]
     found, first = np.unique(shards[order], return_index=True)
     # Bytes of equal weight stand together, which compresses well.
     parts = [rows[:, a:b].reshape(-1, 1).view(np.uint8).T.tobytes() for a, b in zip(first, [*first[1:], len(leaves)])]
@@ -248,6 +251,7 @@ class ShardWeights:
         rows = rows[:, np.lexsort((rows[2], rows[1]))]
         lengths, turn = tree.turns(rows[0])
         nodes, right = tree.nodes[turn], tree.right[turn]
+        del turn
         scores, hashes = tree.bias[nodes], self.hashes(nodes)
         for keys, prior in zip(self.contexts(rows), PRIOR):
             kind = ContextWeights(keys, lengths)
@@ -300,27 +304,28 @@ class MaxentModel:
 
         def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
-                groups = [g[:3] for g in groups_of_tokens(frame["text"], vocabulary.value)]
-                if groups:
-                    shards, parts = packets(vocabulary.value, *map(np.concatenate, zip(*groups)))
+                for leaves, lengths, salts, _ in groups_of_tokens(frame["text"], vocabulary.value):
+                    shards, parts = packets(vocabulary.value, leaves, lengths, salts, np.ones(len(lengths), bool))
                     yield pd.DataFrame({"shard": shards, "packet": parts})
 
         return self.texts.mapInPandas(pack, "shard int, packet binary")
 
     def context_scores(self, asked: DataFrame) -> DataFrame:
-        """``row`` and ``context``, the logarithm of the chance of its leaves, for the packets of ``asked``."""
+        """``row`` and ``context``, the logarithm of the chance of its leaves, for the packets of ``asked``.
+
+        Packets with a negative ``first_row`` are only learned from.
+        """
         vocabulary = self.vocabulary
 
         def learn_and_score(group: pd.DataFrame) -> pd.DataFrame:
-            learned = group["first_row"] < 0
-            lessons = [unpacked(p) for p in group["packet"][learned]]
-            model = ShardWeights(vocabulary.value.tree, np.concatenate([np.zeros((4, 0), np.int32), *lessons], axis=1))
+            parts = [unpacked(p) for p in group["packet"]]
+            model = ShardWeights(vocabulary.value.tree, np.concatenate([rows[:, rows[3] % 2 == 1] for rows in parts], axis=1))
             found = []
-            for first_row, packet in zip(group["first_row"][~learned], group["packet"][~learned]):
-                rows = unpacked(packet)
-                chances = np.concatenate([model.log_chances(rows[:, at : at + GROUP]) for at in range(0, rows.shape[1], GROUP)])
-                texts, first = np.unique(rows[3], return_index=True)
-                found.append((first_row, texts.astype("<i4").tobytes(), np.add.reduceat(chances, first).astype("<f4").tobytes()))
+            for first_row, rows in zip(group["first_row"], parts):
+                if first_row >= 0:
+                    chances = np.concatenate([model.log_chances(rows[:, at : at + BATCH]) for at in range(0, rows.shape[1], BATCH)])
+                    texts, first = np.unique(rows[3] // 2, return_index=True)
+                    found.append((first_row, texts.astype("<i4").tobytes(), np.add.reduceat(chances, first).astype("<f4").tobytes()))
             return pd.DataFrame(found, columns=["first_row", "texts", "sums"])
 
         def add_up(group: pd.DataFrame) -> pd.DataFrame:
@@ -328,48 +333,52 @@ class MaxentModel:
             sums = np.bincount(texts, np.frombuffer(b"".join(group["sums"]), "<f4"))
             return pd.DataFrame({"row": group["first_row"].iloc[0] + np.arange(len(sums)), "context": sums})
 
-        both = self.lessons().select("shard", F.lit(-1).cast("long").alias("first_row"), "packet").unionByName(asked)
-        parts = both.groupBy("shard").applyInPandas(learn_and_score, "first_row long, texts binary, sums binary")
+        parts = asked.groupBy("shard").applyInPandas(learn_and_score, "first_row long, texts binary, sums binary")
         return parts.groupBy("first_row").applyInPandas(add_up, "row long, context double")
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, taught: Column | None = None) -> DataFrame:
         """Per row of ``docs``: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
         ``score`` is the base-10 logarithm of the model's probability of ``text``,
         ``base_score`` that of word counts with one added to each.  The shards'
-        weights are learned anew in each call.
+        weights are learned anew in each call.  If ``docs`` holds all training texts,
+        ``taught`` can tell which rows they are, so that they are read only once.
         """
         vocabulary = self.vocabulary
 
         @F.pandas_udf("n_tokens long, n_known long, counts double, sizes double, rare array<long>, shards array<int>, packets array<binary>")
-        def look_up(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        def look_up(series: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
             known = vocabulary.value
-            for texts in series:
-                parts, groups = [], []
+            for texts, learned in series:
+                parts, done = [], 0
                 for leaves, lengths, salts, words in groups_of_tokens(texts, known):
-                    groups.append((leaves, lengths, salts))
                     frequent = leaves < known.n_frequent
                     starts = np.cumsum(lengths) - lengths
                     rare = [xxhash.xxh64_intdigest(words[i], 42) for i in np.flatnonzero(~frequent).tolist()]
                     ends = np.cumsum(np.add.reduceat(~frequent, starts, dtype=np.int64))
                     rare = np.array(rare, np.uint64).astype(np.int64)
-                    parts.append(pd.DataFrame({
+                    part = pd.DataFrame({
                         "n_tokens": lengths,
                         "n_known": np.add.reduceat(frequent, starts, dtype=np.int64),
                         "counts": np.add.reduceat(known.log_counts[leaves], starts),
                         "sizes": np.add.reduceat(np.where(frequent, known.log_counts[leaves], known.log_sizes[leaves]), starts),
                         "rare": [rare[i:j] for i, j in zip([0, *ends], ends)],
-                    }))
-                found = pd.concat(parts, ignore_index=True)
-                # The first row carries the tokens of all.
-                for name, values in zip(("shards", "packets"), packets(known, *map(np.concatenate, zip(*groups)))):
-                    found[name] = pd.Series([values, *[None] * (len(found) - 1)], dtype=object)
-                yield found
+                    })
+                    # The first row carries the tokens of all.
+                    sent = packets(known, leaves, lengths, salts, learned.to_numpy(bool)[done : done + len(lengths)])
+                    for name, values in zip(("shards", "packets"), sent):
+                        part[name] = pd.Series([values, *[None] * (len(part) - 1)], dtype=object)
+                    parts.append(part)
+                    done += len(lengths)
+                yield pd.concat(parts, ignore_index=True)
 
         row = F.monotonically_increasing_id().alias("row")
-        scored = write_scratch(docs.select(row, "doc_id", look_up("text").alias("own")).select("row", "doc_id", "own.*"), "scored")
+        scored = write_scratch(docs.select(row, "doc_id", look_up("text", F.lit(False) if taught is None else taught).alias("own")).select("row", "doc_id", "own.*"), "scored")
         asked = scored.where(F.col("shards").isNotNull()).select(F.col("row").alias("first_row"), F.inline(F.arrays_zip("shards", "packets")))
-        context = self.context_scores(asked.select(F.col("shards").alias("shard"), "first_row", F.col("packets").alias("packet")))
+        asked = asked.select(F.col("shards").alias("shard"), "first_row", F.col("packets").alias("packet"))
+        if taught is None:
+            asked = asked.unionByName(self.lessons().select("shard", F.lit(-1).cast("long").alias("first_row"), "packet"))
+        context = self.context_scores(asked)
         # The hash that Spark's xxhash64 gives a word is the one the workers computed.
         counts = self.counts.select(F.xxhash64("word").alias("word_hash"), "n")
         looked_up = scored.select("row", F.explode("rare").alias("word_hash")).join(counts, "word_hash")
@@ -389,7 +398,7 @@ def text_probability_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = is_held_out(F.col("doc_id"), folds=7, fold=2)
     model = MaxentModel(docs.where(~held_out))
-    scored = model.score(docs)
+    scored = model.score(docs, taught=~held_out)
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
