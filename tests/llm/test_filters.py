@@ -103,10 +103,12 @@ def test_shards_are_even_and_slots_gapless(spark):
     assert sorted((r.shard, r.slot) for r in rows) == [(s, k) for s in range(7) for k in range(sizes[s])]
 
 
-def test_few_documents_move_to_one_more_shard(spark):
-    docs = documents(spark, [f"text {i}" for i in range(4000)])
-    before, after = ({r.doc_id: r.shard for r in sharding.assign_shards(docs, n).collect()} for n in (8, 9))
-    assert sum(before[i] != after[i] for i in before) < 0.4 * len(before)  # a plain remainder would move 8 in 9
+@pytest.mark.parametrize("hot", [0, 2000])
+def test_few_documents_move_to_one_more_shard(spark, hot):
+    docs = documents(spark, [f"text {i}" for i in range(4000)] + ["hot"] * hot)
+    before, after = ({r.doc_id: r.shard for r in sharding.assign_shards(docs, n).collect()} for n in (16, 17))
+    moved = [i for i in before if before[i] != after[i]]
+    assert len(moved) == len(before) // 17 and {after[i] for i in moved} == {16}
 
 
 @pytest.mark.parametrize("n", [0, 1, 3])
