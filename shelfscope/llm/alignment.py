@@ -42,19 +42,17 @@ DEFAULT_PIECES = "piece_bpe_32k.model"
 SLICE_CHARACTERS = 1 << 19
 
 PAIR = pa.struct([("a", pa.int32()), ("b", pa.int32())])
-ALIGNMENT = pa.struct(
-    [
-        ("a_ids", pa.list_(pa.int32())),
-        ("b_ids", pa.list_(pa.int32())),
-        ("overlaps", pa.list_(PAIR)),
-        ("links", pa.list_(PAIR)),
-        ("groups", pa.string()),
-    ]
-)
-ALIGNMENT_DDL = (
-    "struct<a_ids: array<int>, b_ids: array<int>, overlaps: array<struct<a: int, b: int>>, "
-    "links: array<struct<a: int, b: int>>, groups: string>"
-)
+# What is known of a text's alignment, with its type in Spark.
+FIELDS = {
+    "n_a": "int",
+    "n_b": "int",
+    "n_links": "int",
+    "a_ids": "array<int>",
+    "b_ids": "array<int>",
+    "overlaps": "array<struct<a: int, b: int>>",
+    "links": "array<struct<a: int, b: int>>",
+    "groups": "string",
+}
 
 
 class Side:
@@ -90,8 +88,8 @@ def lists(values: pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), values)
 
 
-def align_texts(texts: list[str | None], a: Side, b: Side) -> pa.StructArray:
-    """The alignment of each text."""
+def align_texts(texts: list[str | None], a: Side, b: Side, fields: Sequence[str]) -> pa.StructArray:
+    """The ``fields`` of each text's alignment."""
     texts = [t or "" for t in texts]
     encoded = []
     for text, a_ids, b_ids in zip(texts, a.encode(texts), b.encode(texts)):
@@ -113,7 +111,8 @@ def align_texts(texts: list[str | None], a: Side, b: Side) -> pa.StructArray:
     # Each pair of overlapping tokens once, in text order.
     n_b = max(len(ids[1]), 1)
     covering = [pd.merge_asof(x, y, on="start", by="doc") for x, y in (tables, tables[::-1])]
-    overlaps = np.divmod(np.unique(np.concatenate([c.a.to_numpy(np.int64) * n_b + c.b.to_numpy(np.int64) for c in covering])), n_b)
+    found = np.sort(np.concatenate([c.a.to_numpy(np.int64) * n_b + c.b.to_numpy(np.int64) for c in covering]), kind="stable")
+    overlaps = np.divmod(found[np.diff(found, prepend=-1) > 0], n_b)
     together = byte_ends[0][overlaps[0]] == byte_ends[1][overlaps[1]]
     links = [tokens[together] for tokens in overlaps]
 
@@ -130,19 +129,22 @@ def align_texts(texts: list[str | None], a: Side, b: Side) -> pa.StructArray:
 
     docs = tables[0].doc.to_numpy()
     n_overlaps, n_links = (np.bincount(docs[tokens[0]], minlength=len(texts)) for tokens in (overlaps, links))
+
+    def pairs(a_side: np.ndarray, b_side: np.ndarray, n: np.ndarray) -> pa.ListArray:
+        return lists(pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (a_side, b_side)], fields=list(PAIR)), n)
+
     first = [n.cumsum() - n for n in sizes]
-    positions = [pa.array((overlaps[at] - first[at][docs[overlaps[0]]]).astype(np.int32)) for at in (0, 1)]
-    linked = [pa.array(ids[at][links[at]]) for at in (0, 1)]
-    return pa.StructArray.from_arrays(
-        [
-            lists(pa.array(ids[0]), sizes[0]),
-            lists(pa.array(ids[1]), sizes[1]),
-            lists(pa.StructArray.from_arrays(positions, fields=list(PAIR)), n_overlaps),
-            lists(pa.StructArray.from_arrays(linked, fields=list(PAIR)), n_links),
-            pa.array(groups, pa.string()),
-        ],
-        fields=list(ALIGNMENT),
-    )
+    columns = {
+        "n_a": lambda: pa.array(sizes[0].astype(np.int32)),
+        "n_b": lambda: pa.array(sizes[1].astype(np.int32)),
+        "n_links": lambda: pa.array(n_links.astype(np.int32)),
+        "a_ids": lambda: lists(pa.array(ids[0]), sizes[0]),
+        "b_ids": lambda: lists(pa.array(ids[1]), sizes[1]),
+        "overlaps": lambda: pairs(*[overlaps[at] - first[at][docs[overlaps[0]]] for at in (0, 1)], n_overlaps),
+        "links": lambda: pairs(ids[0][links[0]], ids[1][links[1]], n_links),
+        "groups": lambda: pa.array(groups, pa.string()),
+    }
+    return pa.StructArray.from_arrays([columns[f]() for f in fields], list(fields))
 
 
 def slices(texts: list[str | None]) -> Iterator[tuple[int, int]]:
@@ -157,9 +159,12 @@ def slices(texts: list[str | None]) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def align(docs: DataFrame, a_path: str | None = None, b_path: str | None = None) -> DataFrame:
-    """``docs`` with the struct ``alignment`` in place of ``text``.
+def align(
+    docs: DataFrame, fields: Sequence[str] = tuple(FIELDS), a_path: str | None = None, b_path: str | None = None
+) -> DataFrame:
+    """``docs`` with the struct ``alignment`` in place of ``text``; it has those of these ``fields``:
 
+    * ``n_a``, ``n_b``, ``n_links``: how many tokens and links there are;
     * ``a_ids``, ``b_ids``: the token ids of both sides;
     * ``overlaps``: positions, from 0, of all tokens that share bytes;
     * ``links``: the ids of the tokens that end together, in text order;
@@ -175,10 +180,11 @@ def align(docs: DataFrame, a_path: str | None = None, b_path: str | None = None)
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for start, end in slices(texts):
-                columns = [batch.column(0).slice(start, end - start), align_texts(texts[start:end], a, b)]
+                columns = [batch.column(0).slice(start, end - start), align_texts(texts[start:end], a, b, fields)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc", "alignment"])
 
-    found = rows.mapInArrow(aligned, f"doc {rows.schema['doc'].dataType.simpleString()}, alignment {ALIGNMENT_DDL}")
+    types = ", ".join(f"{f}: {FIELDS[f]}" for f in fields)
+    found = rows.mapInArrow(aligned, f"doc {rows.schema['doc'].dataType.simpleString()}, alignment struct<{types}>")
     return found.select("doc.*", "alignment").drop("_")
 
 
@@ -197,24 +203,22 @@ def alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's alignment in numbers, and how usual its links are in the whole corpus."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     groups = F.col("alignment.groups")
-    aligned = align(docs).select(
+    aligned = align(docs, ["n_a", "n_b", "n_links", "links", "groups"]).select(
         F.monotonically_increasing_id().alias("row"),
         F.col("doc_id").cast("long").alias("doc_id"),
-        F.size("alignment.a_ids").cast("long").alias("n_a"),
-        F.size("alignment.b_ids").cast("long").alias("n_b"),
+        *[F.col(f"alignment.{n}").cast("long").alias(n) for n in ("n_a", "n_b", "n_links")],
         F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"),
-        F.col("alignment.links").alias("links"),
+        "alignment.links",
     )
     aligned = write_scratch(aligned, "aligned")
     linked = aligned.select("row", F.inline("links")).join(F.broadcast(pair_counts(aligned)), ["a", "b"])
     usual = linked.groupBy("row").agg(F.count_if("best").alias("n_best"), F.sum("n").alias("count_sum"))
-    n_links = F.size("links").cast("long")
     return aligned.join(usual, "row", "left").select(
         "doc_id",
         "n_a",
         "n_b",
-        n_links.alias("n_groups"),
-        n_links.alias("n_links"),
+        F.col("n_links").alias("n_groups"),
+        "n_links",
         F.coalesce("n_best", F.lit(0)).alias("n_best"),
         F.coalesce("count_sum", F.lit(0)).alias("count_sum"),
         "groups_sha256",
