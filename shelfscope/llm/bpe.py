@@ -1,11 +1,11 @@
 """Byte-pair encoding and decoding of whole texts, cut at forced boundaries.
 
 A pair of neighbouring bytes that no vocabulary token contains can never be
-merged, so a text may be cut between them without changing its ids.  Cuts are
-taken where such a pair ends in white space, where the tokenizer's own word
-splitting also starts anew.  The fragments, of ``FRAGMENT_BYTES`` or a little
-more, are encoded one by one and their ids concatenated, so the memory and time
-of the encoder stay even however long a text is.
+merged, so a text may be cut between them without changing its ids.  Texts are cut
+at every such pair that ends in white space, where the tokenizer's own word
+splitting also starts anew.  The fragments, mostly single words, are encoded one by
+one and their ids concatenated.  Short fragments recur all the time, so a worker
+remembers the ids of those it has met.
 
 The tokenizer is a ``tokenizers`` JSON file with a byte-level BPE model.  A
 null text encodes like an empty one: no ids.  Ids travel as binary columns of
@@ -35,8 +35,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 WHITE_SPACE = b"\t\n\v\f\r "
 
-# A text is cut at the first forced boundary after this many bytes.
-FRAGMENT_BYTES = 4096
+# Fragments a worker remembers, and the longest it remembers, in bytes.
+KNOWN_FRAGMENTS = 1 << 18
+KNOWN_BYTES = 32
 
 
 def byte_of_character() -> dict[str, int]:
@@ -73,18 +74,13 @@ class FragmentCodec:
         self.forced = np.zeros((256, 256), bool)
         self.forced[:, spaces] = ~inside[:, spaces]
         self.forced[spaces, :] = False
+        self.known: dict[bytes, bytes] = {}
 
     def fragments(self, data: bytes) -> list[bytes]:
-        """``data`` cut at forced boundaries."""
+        """``data`` cut at all forced boundaries."""
         codes = np.frombuffer(data, np.uint8)
-        cuts = np.flatnonzero(self.forced[codes[:-1], codes[1:]]) + 1
-        found, start = [], 0
-        while len(data) - start > FRAGMENT_BYTES:
-            k = np.searchsorted(cuts, start + FRAGMENT_BYTES)
-            end = int(cuts[k]) if k < len(cuts) else len(data)
-            found.append(data[start:end])
-            start = end
-        return [*found, data[start:]]
+        cuts = [0, *(np.flatnonzero(self.forced[codes[:-1], codes[1:]]) + 1).tolist(), len(data)]
+        return [data[start:end] for start, end in zip(cuts, cuts[1:])]
 
     def encode_fragment(self, fragment: bytes) -> bytes:
         text = fragment.decode()
@@ -93,7 +89,17 @@ class FragmentCodec:
         return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.encode_fragment, self.fragments((text or "").encode())))
+        known, found = self.known, []
+        for fragment in self.fragments((text or "").encode()):
+            ids = known.get(fragment)
+            if ids is None:
+                ids = self.encode_fragment(fragment)
+                if len(fragment) <= KNOWN_BYTES:
+                    if len(known) >= KNOWN_FRAGMENTS:
+                        known.clear()
+                    known[fragment] = ids
+            found.append(ids)
+        return b"".join(found)
 
     def decode(self, ids: bytes | None) -> str:
         token_bytes = self.token_bytes

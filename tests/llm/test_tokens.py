@@ -43,6 +43,15 @@ def test_texts_are_cut_at_white_space_only(library):
     assert np.frombuffer(codec.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_any_mix_of_spaces_and_signs_equals_the_library(library):
+    codec = bpe.codec()
+    pick = np.random.default_rng(3)
+    parts = [" ", "  ", "\t", "\n", "\r\n", "\u00a0", "\u3000", "\u0085", "a", "don't", "12", "é", "...", "日本", "\U0001f600", "<|endoftext|>"]
+    for _ in range(300):
+        text = "".join(pick.choice(parts, 12))
+        assert np.frombuffer(codec.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_clashing_columns_are_replaced(spark):
     docs = documents(spark, ["a b"]).withColumn("token_ids", F.lit(1)).withColumn("n_tokens", F.lit("x"))
     assert bpe.with_token_ids(docs).first().n_tokens == 2
