@@ -6,7 +6,9 @@ Three partitioned stores hold the pipeline's data:
 * the extract store (Parquet or headed CSV, by ``category_slug``),
 * the report store (Parquet or headed CSV, by ``category_slug`` and ``report``).
 
-Replacing part of a store uses Spark's partition overwrite.  Partitions
+Replacing a store whole writes a new version of it and then switches to that (see
+:mod:`shelfscope.sources.versions`), which takes the same few steps however many
+partitions there were.  Replacing part of a store uses Spark's partition overwrite.  Partitions
 with new rows are replaced in one dynamic-overwrite job.  A requested
 partition that came out empty is cleared by a static ``INSERT OVERWRITE``
 of no rows, which is Spark's own way of emptying a partition.  Either way,
@@ -18,7 +20,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from pyspark.sql import types as T
 from shelfscope.functions.columns import category_slug
 from shelfscope.schema import EXTRACT_SCHEMA, LISTING_SCHEMA
 from shelfscope.session import path_exists
+from shelfscope.sources.versions import current_folder, new_version, switch_to
 
 # Headed CSV with RFC quoting (a quote inside a quoted field is doubled).
 CSV_WRITE_OPTIONS = {"header": "true", "escape": '"'}
@@ -110,38 +112,22 @@ def clear_partitions(
     return len(todo)
 
 
-def partition_files(spark: SparkSession, path: str, fmt: str, partition_col: str) -> dict[str, set[str]]:
-    """The data files of each partition of the table at ``path``; the empty partition value is ``""``."""
-    found: dict[str, set[str]] = {}
-    schema = T.StructType([T.StructField(partition_col, T.StringType())])
-    for file in spark.read.schema(schema).format(fmt).load(path).inputFiles() if path_exists(spark, path) else []:
-        folder = next(p for p in unquote(file).split("/") if p.startswith(f"{partition_col}="))
-        value = unquote(folder.partition("=")[2])
-        found.setdefault("" if value == "__HIVE_DEFAULT_PARTITION__" else value, set()).add(file)
-    return found
-
-
 def replace_table(
     rows: DataFrame,
     path: str,
-    schema: T.StructType,
-    partition_col: str,
+    partition_cols: Sequence[str],
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
+    cluster: bool = True,
 ) -> None:
-    """Replace the whole partitioned table at ``path``, keeping the old one until ``rows`` are written.
-
-    The new partitions are staged and swapped in at the end of the write, so a
-    write that fails leaves the table as it was.  Partitions whose files are
-    all still there afterwards have no new rows and are cleared.
-    """
+    """Replace the whole partitioned table at ``path`` with ``rows``, as its next version."""
     spark = rows.sparkSession
-    before = partition_files(spark, path, fmt, partition_col)
-    write_partitions(rows, path, [partition_col], fmt, options)
-    if before:
-        after = partition_files(spark, path, fmt, partition_col)
-        stale = [(value,) for value, files in sorted(before.items()) if files & after.get(value, set())]
-        clear_partitions(spark, path, schema, [partition_col], stale, fmt, options)
+    name = new_version(spark, path)
+    if cluster:
+        rows = clustered(rows, partition_cols)
+    writer = rows.write.mode("errorifexists").options(**dict(options or {})).partitionBy(*partition_cols)
+    writer.format(fmt).save(f"{path}/_versions/{name}")
+    switch_to(spark, path, name)
 
 
 def move_files(spark: SparkSession, source: str, target: str) -> None:
@@ -171,7 +157,7 @@ def read_store(
 ) -> DataFrame:
     """Read a partitioned store with its schema; partition values keep their text."""
     reader = spark.read.schema(schema).options(**dict(options or {}))
-    return reader.format(fmt).load(path).select(*[f.name for f in schema.fields])
+    return reader.format(fmt).load(current_folder(spark, path)).select(*[f.name for f in schema.fields])
 
 
 # The raw listing layer: one partition per landed file, so reloading a file
@@ -187,9 +173,9 @@ def write_raw_layer(rows: DataFrame, path: str, replace_all: bool) -> None:
     """
     rows = rows.select(*RAW_LAYER_SCHEMA.fieldNames())
     if replace_all:
-        replace_table(rows, path, RAW_LAYER_SCHEMA, "file_id")
+        replace_table(rows, path, ["file_id"])
     else:
-        write_partitions(rows, path, ["file_id"])
+        write_partitions(rows, current_folder(rows.sparkSession, path), ["file_id"])
 
 
 def read_raw_layer(spark: SparkSession, path: str) -> DataFrame:
@@ -223,6 +209,7 @@ def replace_categories(
     the first time has nothing to clear; otherwise a pre-pass over the slug
     column finds which requested categories have rows.
     """
+    path = current_folder(spark, path)
     existed = path_exists(spark, path)
     write_partitions(rows.select(*EXTRACT_SCHEMA.fieldNames()), path, ["category_slug"], fmt, options)
     if existed:
@@ -233,7 +220,7 @@ def replace_categories(
 
 def rebuild_store(rows: DataFrame, path: str, fmt: str = "parquet", options: Mapping[str, str] | None = None) -> None:
     """Replace the whole extract store, dropping categories no longer present."""
-    replace_table(rows.select(*EXTRACT_SCHEMA.fieldNames()), path, EXTRACT_SCHEMA, "category_slug", fmt, options)
+    replace_table(rows.select(*EXTRACT_SCHEMA.fieldNames()), path, ["category_slug"], fmt, options)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -267,6 +254,17 @@ def report_store_schema(keep_rank: bool) -> T.StructType:
     return T.StructType(rank + list(REPORT_DATA_SCHEMA.fields) + parts)
 
 
+def in_rank_order(reports: DataFrame) -> DataFrame:
+    """Report rows as they are written: each report in one task, ordered by rank."""
+    return reports.repartition(*REPORT_PARTITIONS).sortWithinPartitions(*REPORT_PARTITIONS, "report_rank")
+
+
+def replace_report_store(reports: DataFrame, path: str) -> None:
+    """Replace the whole Parquet report store at ``path``, ranks included."""
+    rows = in_rank_order(reports).select(*report_store_schema(keep_rank=True).fieldNames())
+    replace_table(rows, path, REPORT_PARTITIONS, cluster=False)
+
+
 def publish_reports(
     spark: SparkSession,
     reports: DataFrame,
@@ -285,13 +283,10 @@ def publish_reports(
     (not in ``present``) are cleared; other categories are left untouched.
     """
     schema = report_store_schema(keep_rank)
-    ordered = (
-        reports.repartition(*REPORT_PARTITIONS)
-        .sortWithinPartitions(*REPORT_PARTITIONS, "report_rank")
-        .select(*schema.fieldNames())
-    )
+    ordered = in_rank_order(reports).select(*schema.fieldNames())
     if fmt == "csv" and options is None:
         options = CSV_WRITE_OPTIONS
+    path = current_folder(spark, path)
     existed = path_exists(spark, path)
     write_partitions(ordered, path, REPORT_PARTITIONS, fmt, options, cluster=False)
     if existed:
