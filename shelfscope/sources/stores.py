@@ -295,6 +295,20 @@ def publish_reports(
         clear_partitions(spark, path, schema, REPORT_PARTITIONS, empty, fmt, options)
 
 
+# Published reports are also kept, version by version, beside the store they went to.
+# Rows are written before the reports go live and the log afterwards, so rows of a
+# stopped run have no entry in the log and never count.
+def history_paths(reports_path: str) -> tuple[str, str]:
+    """Where the report store at ``reports_path`` keeps its log of publications and their rows."""
+    return f"{reports_path}/_history/publications", f"{reports_path}/_history/versions"
+
+
+def read_report_history(spark: SparkSession, reports_path: str) -> tuple[DataFrame, DataFrame]:
+    """The publications (``publication_id, category_slug, published_at``) and the report rows of each."""
+    publications, versions = history_paths(reports_path)
+    return spark.read.parquet(publications), spark.read.parquet(versions)
+
+
 def read_report_store(
     spark: SparkSession, path: str, keep_rank: bool, fmt: str = "parquet", options: Mapping[str, str] | None = None
 ) -> DataFrame:

@@ -88,7 +88,7 @@ def test_checked_side_above_the_bound_is_joined_by_shuffle(spark, small_dir):
     store = spark.read.parquet(f"{small_dir}/category_extracts.parquet")
     ranks = enrichment.review_ranks(store, ["category_slug"])
     small = checked_broadcast(ranks)
-    large = checked_broadcast(ranks, max_rows=0)
+    large = checked_broadcast(ranks, max_bytes=0)
     # Spark's own size-based broadcast is off here, as it would be for a side
     # whose files are large; only the explicit mark can broadcast.
     keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
@@ -110,6 +110,18 @@ def test_checked_side_above_the_bound_is_joined_by_shuffle(spark, small_dir):
     assert_same_rows(shuffled, spark_rows(enrichment.attach_review_rank(store, small, ["category_slug"])))
 
 
+def test_wide_rows_reach_the_broadcast_bound_sooner(spark):
+    from pyspark.sql import functions as F
+
+    from shelfscope.functions.broadcast import checked_broadcast, table_bytes
+
+    narrow = spark.range(1000).select("id")
+    wide = narrow.select("id", F.repeat(F.lit("x"), 1000).alias("text"), F.array_repeat(F.lit(12345), 100).alias("ids"))
+    assert table_bytes(narrow.limit(0)) == 0 and 8_000 <= table_bytes(narrow) < 50_000 and table_bytes(wide) > 1_500_000
+    assert "ResolvedHint (strategy=broadcast)" in checked_broadcast(narrow, 100_000)._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint" not in checked_broadcast(wide, 100_000)._jdf.queryExecution().analyzed().toString()
+
+
 def test_split_write_scans_the_snapshot_once(spark, small_dir):
     from shelfscope.functions.columns import category_slug
     from shelfscope.sources.stores import clustered
