@@ -87,8 +87,8 @@ def clear_partitions(
     """Empty the given partitions of the table at ``path`` (values in ``partition_cols`` order).
 
     Each partition is overwritten with no rows by a static ``INSERT
-    OVERWRITE``; a partition that does not exist stays absent.  Returns how
-    many partitions were cleared.
+    OVERWRITE``; a partition that does not exist stays absent.  Values for only
+    the first columns clear all partitions below them.  Returns how many were cleared.
     """
     todo = [tuple(p) for p in partitions]
     if not todo:
@@ -105,8 +105,10 @@ def clear_partitions(
     )
     try:
         for values in todo:
-            spec = ", ".join(f"`{c}` = {_sql_str(v)}" for c, v in zip(partition_cols, values))
-            spark.sql(f"INSERT OVERWRITE TABLE `{view}` PARTITION ({spec}) SELECT {no_rows} WHERE false")
+            spec = [f"`{c}` = {_sql_str(v)}" for c, v in zip(partition_cols, values)]
+            free = [f"`{c}`" for c in partition_cols[len(values) :]]
+            selected = ", ".join([no_rows, *[f"CAST(NULL AS STRING) AS {c}" for c in free]])
+            spark.sql(f"INSERT OVERWRITE TABLE `{view}` PARTITION ({', '.join(spec + free)}) SELECT {selected} WHERE false")
     finally:
         spark.catalog.dropTempView(view)
     return len(todo)
@@ -130,24 +132,6 @@ def replace_table(
     switch_to(spark, path, name)
 
 
-def move_files(spark: SparkSession, source: str, target: str) -> None:
-    """Move the data files of the partitioned table at ``source`` to the same partitions of ``target``.
-
-    Each file keeps its name, which Spark makes unique, and is moved in one step.
-    """
-    jvm = spark.sparkContext._jvm
-    base, goal = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.mkdirs(goal)
-    for folder in fs.listStatus(base):
-        if folder.isDirectory():
-            partition = jvm.org.apache.hadoop.fs.Path(goal, folder.getPath().getName())
-            fs.mkdirs(partition)
-            for file in fs.listStatus(folder.getPath()):
-                if not fs.rename(file.getPath(), jvm.org.apache.hadoop.fs.Path(partition, file.getPath().getName())):
-                    raise OSError(f"can't move {file.getPath()} to {partition}")
-
-
 def read_store(
     spark: SparkSession,
     path: str,
@@ -182,11 +166,32 @@ def read_raw_layer(spark: SparkSession, path: str) -> DataFrame:
     return read_store(spark, path, RAW_LAYER_SCHEMA)
 
 
+# Rows that a stream adds lie beside the store's own, by category and batch, so that
+# a batch that runs again replaces its own files.
+ARRIVAL_PARTITIONS = ["category_slug", "batch"]
+ARRIVAL_SCHEMA = T.StructType(list(EXTRACT_SCHEMA.fields) + [T.StructField("batch", T.StringType())])
+
+
+def arrivals_path(folder: str) -> str:
+    return f"{folder}/_arrivals"
+
+
+def add_arrivals(rows: DataFrame, path: str, batch: str) -> None:
+    """Add the ``batch`` of clean rows to the extract store at ``path``; adding it again changes nothing."""
+    folder = current_folder(rows.sparkSession, path)
+    write_partitions(rows.withColumn("batch", F.lit(batch)), arrivals_path(folder), ARRIVAL_PARTITIONS, cluster=False)
+
+
 def read_extract_store(
     spark: SparkSession, path: str, fmt: str = "parquet", options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """The extract store: the eleven listing columns and ``category_slug``."""
-    return read_store(spark, path, EXTRACT_SCHEMA, fmt, options)
+    """The extract store: the eleven listing columns and ``category_slug``, streamed rows included."""
+    folder = current_folder(spark, path)
+    arrivals = arrivals_path(folder)
+    if not path_exists(spark, arrivals):
+        return read_store(spark, path, EXTRACT_SCHEMA, fmt, options)
+    streamed = read_store(spark, arrivals, ARRIVAL_SCHEMA).drop("batch")
+    return read_store(spark, path, EXTRACT_SCHEMA, fmt, options).unionByName(streamed)
 
 
 def with_empty_slug(store: DataFrame) -> DataFrame:
@@ -198,7 +203,7 @@ def replace_categories(
     spark: SparkSession,
     rows: DataFrame,
     path: str,
-    slugs: Iterable[str],
+    slugs: Sequence[str],
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> None:
@@ -216,6 +221,11 @@ def replace_categories(
         present = set(distinct_values(rows, "category_slug"))
         empty = [(s,) for s in sorted(set(slugs) - present)]
         clear_partitions(spark, path, EXTRACT_SCHEMA, ["category_slug"], empty, fmt, options)
+    arrivals = arrivals_path(path)
+    if path_exists(spark, arrivals):
+        streamed = read_store(spark, arrivals, ARRIVAL_SCHEMA).where(F.col("category_slug").isin(sorted(slugs)))
+        old = [(s,) for s in sorted(distinct_values(streamed, "category_slug"))]
+        clear_partitions(spark, arrivals, ARRIVAL_SCHEMA, ARRIVAL_PARTITIONS, old)
 
 
 def rebuild_store(rows: DataFrame, path: str, fmt: str = "parquet", options: Mapping[str, str] | None = None) -> None:

@@ -61,6 +61,14 @@ def test_streamed_rows_join_those_in_the_store(spark):
     assert sorted(r.asin for r in stores.read_extract_store(spark, path).collect()) == ["B1", "B3", "B5", "B7", "B9", "N", "S9"]
 
 
+def test_a_batch_that_runs_again_changes_nothing(spark):
+    path = f"{run_dir(spark, 'test')}/store"
+    rows = listings(spark, [listing("B1", "A"), listing("B1", "A"), listing("B2", "B")]).withColumn("category_slug", F.col("categoryName"))
+    for batch, n_rows in [("x-0", 3), ("x-1", 6), ("x-1", 6), ("y-1", 9)]:
+        stores.add_arrivals(rows, path, batch)
+        assert stores.read_extract_store(spark, path).count() == n_rows
+
+
 def test_all_rejected_files_are_listed(spark, caplog):
     bad = spark.createDataFrame([(i, 1, "a,b") for i in range(25)], "file_id long, line_no int, line string")
     out = run_dir(spark, "test")

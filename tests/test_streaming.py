@@ -82,5 +82,5 @@ def test_split_stream_with_few_files_per_category(spark, small_dir):
     SS.run_split_stream(stream, f"{out}/store", f"{out}/ck", files_per_category=2)
     assert_same_rows(spark_rows(read_extract_store(spark, f"{out}/store")), sql_rows(small_dir, SPLIT_ALL_SQL))
     root = out[len("file:"):] if out.startswith("file:") else out
-    for folder in glob.glob(os.path.join(root, "store", "category_slug=*")):
+    for folder in glob.glob(os.path.join(root, "store", "_arrivals", "category_slug=*", "batch=*")):
         assert len(glob.glob(os.path.join(folder, "*.parquet"))) <= 2
