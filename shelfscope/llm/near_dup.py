@@ -16,7 +16,9 @@ text without words (null and empty ones) is linked with nothing.
 3. Pairs whose signatures roughly agree are confirmed on the full sets: first
    each node's best partner, then those pairs that still join different groups.
 4. A region with more nodes than a node has neighbours may hide a link between
-   two groups.  There, all nodes of different groups are compared, in blocks.
+   two groups.  There, nodes of different groups are compared in blocks, on their
+   full sets.  Groups that a link joins count as one from then on, so a block
+   returns fewer links than it has groups.
 """
 
 from __future__ import annotations
@@ -42,7 +44,7 @@ KEY_BYTES = 16  # of a signature that an order sorts by
 # length in any order is (1 - 0.8^4)^21, or 0.00002.
 LEAST_PREFIX = 4
 NEIGHBOURS = 4
-BLOCK = 1000  # nodes of a crowded region that one block holds, about
+BLOCK = 500  # nodes of a crowded region that one block holds, about
 
 # Pairs whose signatures agree less than this below the wanted similarity are not confirmed.
 SIGNATURE_ERROR = 0.16
@@ -153,10 +155,51 @@ def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield held
 
 
-def crowded_pairs(nodes: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs of nodes of different ``group`` that share a crowded region and roughly agree.
+class Cell:
+    """Two blocks of a crowded region, or one with itself, in which links between groups are searched."""
+
+    def __init__(self, rows: pd.DataFrame, percent: int):
+        self.percent = percent
+        self.node, self.group, self.size, self.block = (rows[c].to_numpy() for c in ("node", "group", "n_shingles", "block"))
+        self.group = self.group.copy()
+        self.signatures = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(-1, HASHES)
+        self.sets = rows["found"].to_list()
+        self.low, self.high, self.turn = (rows[c].iat[0] for c in ("low", "high", "turn"))
+
+    def rough_partners(self, i: int, among: np.ndarray) -> np.ndarray:
+        """Those ``among`` the nodes that may be similar to node ``i`` and are of another group, likeliest first."""
+        n = self.size
+        fits = 100 * np.minimum(n[among], n[i]) >= self.percent * np.maximum(n[among], n[i])
+        near = among[fits & (self.group[among] != self.group[i])]
+        same = self.signatures[near] == self.signatures[i]
+        count = np.count_nonzero(same, axis=1)
+        # A pair that shares an earlier region, too, is compared there.
+        turned = np.concatenate([same, same], axis=1)
+        new = np.ones(len(near), bool)
+        for turn in range(self.turn):
+            new &= ~turned[:, turn * STRIDE : turn * STRIDE + LEAST_PREFIX].all(axis=1)
+        kept = new & (count >= (self.percent / 100 - SIGNATURE_ERROR) * HASHES)
+        return near[kept][np.argsort(-count[kept], kind="stable")]
+
+    def are_similar(self, i: int, j: int) -> bool:
+        x, y = self.sets[i], self.sets[j]
+        shared = np.count_nonzero(y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x)
+        # The same as 100 * shared >= percent * union.
+        return shared * (100 + self.percent) >= self.percent * (len(x) + len(y))
+
+    def links(self) -> Iterator[tuple[int, int]]:
+        """Links that connect groups; none between groups that those before connect already."""
+        right = np.flatnonzero(self.block == self.high)
+        for i in np.flatnonzero(self.block == self.low):
+            for j in self.rough_partners(i, right[right > i] if self.low == self.high else right):
+                if self.group[i] != self.group[j] and self.are_similar(i, j):
+                    yield self.node[i], self.node[j]
+                    self.group[self.group == self.group[j]] = self.group[i]
+
+
+def crowded_links(nodes: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Links between nodes of different ``group`` that share a crowded region, as many as it takes to connect the groups.
 
-    Sets whose sizes differ too much to be similar are no pair.
     The nodes of a region are dealt into blocks, those of its largest group
     apart from the others, and each pair of blocks is compared on its own.  Two
     blocks of the largest group never meet, so a huge group costs no more than
@@ -167,10 +210,12 @@ def crowded_pairs(nodes: DataFrame, similarity: float) -> DataFrame:
         F.sequence(F.lit(0), F.lit(ORDERS - 1)),
         lambda t: F.xxhash64(t, F.substring(turned, t * STRIDE + 1, F.lit(LEAST_PREFIX))),
     )
-    rows = nodes.select("node", "group", "n_shingles", "signature", F.explode(regions).alias("region"))
+    rows = nodes.select("node", "group", F.posexplode(regions).alias("turn", "region"))
     crowded = rows.groupBy("region").agg(F.count("*").alias("n"), F.min("group").alias("first"), F.max("group").alias("last"))
     crowded = checked_broadcast(crowded.where((F.col("n") > NEIGHBOURS + 1) & (F.col("first") != F.col("last"))).select("region"))
-    rows = rows.join(crowded, "region")
+    rows = write_scratch(rows.join(crowded, "region"), "crowded_nodes")
+    if rows.isEmpty():
+        return rows.select(F.col("node").alias("a"), F.col("node").alias("b"))
     sizes = rows.groupBy("region", "group").count().groupBy("region")
     sizes = sizes.agg(F.max_by("group", "count").alias("main"), F.max("count").alias("most"), F.sum("count").alias("n"))
     others, mains = F.ceil((F.col("n") - F.col("most")) / BLOCK), F.ceil(F.col("most") / BLOCK)
@@ -181,29 +226,20 @@ def crowded_pairs(nodes: DataFrame, similarity: float) -> DataFrame:
     block = F.when(of_main, F.col("others") + F.pmod(part, "mains")).otherwise(F.pmod(part, "others"))
     meets = F.when(of_main, F.col("others")).otherwise(F.col("others") + F.col("mains"))
     rows = rows.join(sizes, "region").withColumn("block", block)
-    rows = rows.select("region", "node", "group", "n_shingles", "signature", "block", F.explode(F.sequence(F.lit(0), meets - 1)).alias("other"))
+    rows = rows.select("region", "turn", "node", "group", "block", F.explode(F.sequence(F.lit(0), meets - 1)).alias("other"))
     rows = rows.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+    sets = shingle_sets(rows.select("node").distinct(), docs, nodes, size)
+    rows = rows.join(nodes.select("node", "n_shingles", "signature"), "node").join(sets, "node")
     rows = rows.repartition("region", "low", "high").sortWithinPartitions("region", "low", "high")
-    enough, percent = (similarity - SIGNATURE_ERROR) * HASHES, round(100 * similarity)
+    percent = round(100 * similarity)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for cell in cells(batches):
-            node, group, n, block = (cell[c].to_numpy() for c in ("node", "group", "n_shingles", "block"))
-            signatures = np.frombuffer(b"".join(cell["signature"]), np.uint8).reshape(-1, HASHES)
-            low, high = cell["low"].iat[0], cell["high"].iat[0]
-            right = np.flatnonzero(block == high)
-            found = []
-            for i in np.flatnonzero(block == low):
-                near = right[right > i] if low == high else right
-                alike = 100 * np.minimum(n[near], n[i]) >= percent * np.maximum(n[near], n[i])
-                near = near[alike & (group[near] != group[i])]
-                same = np.count_nonzero(signatures[near] == signatures[i], axis=1)
-                near, same = near[same >= enough], same[same >= enough]
-                found.append((np.minimum(node[near], node[i]), np.maximum(node[near], node[i]), same / HASHES))
+            found = list(Cell(cell, percent).links())
             if found:
-                yield pd.DataFrame(dict(zip(("a", "b", "agreement"), map(np.concatenate, zip(*found)))))
+                yield pd.DataFrame(found, columns=["a", "b"])
 
-    return rows.mapInPandas(compare, "a long, b long, agreement double").distinct()
+    return rows.mapInPandas(compare, "a long, b long")
 
 
 def agreement(a: Column, b: Column) -> Column:
@@ -226,36 +262,37 @@ def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, similarity: float) -> DataFrame:
-    """The ``pairs`` whose full shingle sets are similar enough."""
-    percent = round(100 * similarity)
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = checked_broadcast(nodes.join(ends, "node").select("node", F.col("doc_id").alias("own_id"), F.col("text_hash").alias("own_text")))
+def shingle_sets(wanted: DataFrame, docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """The full shingle set, in ascending order, of each node of the table ``wanted``: ``node``, ``found``."""
+    wanted = nodes.join(wanted, "node").select("node", F.col("doc_id").alias("own_id"), F.col("text_hash").alias("own_text"))
+    wanted = checked_broadcast(wanted)
 
     @F.pandas_udf("array<long>")
     def shingle_set(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         shingler = Shingler(size)
         for texts in batches:
-            yield pd.Series([shingler.shingles(t).view(np.int64) for t in texts], dtype=object)
+            yield pd.Series([np.sort(shingler.shingles(t).view(np.int64)) for t in texts], dtype=object)
 
     same = docs["doc_id"].eqNullSafe(wanted["own_id"]) & (F.xxhash64(docs["text"]) == wanted["own_text"])
     texts = docs.join(wanted, same).select("node", "text").dropDuplicates(["node"])
-    sets = write_scratch(texts.select("node", shingle_set("text").alias("found")), "shingle_sets")
+    return write_scratch(texts.select("node", shingle_set("text").alias("found")), "shingle_sets")
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, similarity: float) -> DataFrame:
+    """The ``pairs`` whose full shingle sets are similar enough."""
+    percent = round(100 * similarity)
+    sets = shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), docs, nodes, size)
     shared = F.size(F.array_intersect("found_a", "found_b"))
     # The same as 100 * shared >= percent * union.
     similar = shared * (100 + percent) >= percent * (F.size("found_a") + F.size("found_b"))
     return with_both(pairs, sets, "found").where(similar).select("a", "b")
 
 
-def joining_links(
-    pairs: DataFrame, known: DataFrame | None, docs: DataFrame, nodes: DataFrame, size: int, similarity: float
-) -> DataFrame:
-    """The ``known`` links and those of the ``pairs`` that are needed to connect the groups."""
+def joining_links(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Those of the ``pairs`` that are links and needed to connect the groups."""
     best = pairs.groupBy("b").agg(F.max(F.struct("agreement", "a")).alias("best")).select(F.col("best.a").alias("a"), "b")
     best = write_scratch(best, "best")
     links = write_scratch(confirmed(best, docs, nodes, size, similarity), "links")
-    if known is not None:
-        links = links.unionByName(known)
     groups = connected_components(links)
     ends = pairs.select("a", "b")
     for end in ("a", "b"):
@@ -283,14 +320,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
     pairs = pairs.select("a", "b", agreement(F.col("signature_a"), F.col("signature_b")).alias("agreement"))
     pairs = write_scratch(pairs.where(F.col("agreement") >= similarity - SIGNATURE_ERROR), "pairs")
 
-    links = joining_links(pairs, None, docs, nodes, size, similarity)
+    links = joining_links(pairs, docs, nodes, size, similarity)
+    groups = connected_components(links)
     own_group = F.coalesce("component", "node")
-    grouped = nodes.join(connected_components(links), "node", "left").select("node", own_group.alias("group"), "n_shingles", "signature")
-    hidden = crowded_pairs(write_scratch(grouped, "grouped"), similarity).join(pairs, ["a", "b"], "left_anti")
-    hidden = write_scratch(hidden, "hidden_pairs")
+    grouped = write_scratch(nodes.join(groups, "node", "left").withColumn("group", own_group), "grouped")
+    hidden = write_scratch(crowded_links(grouped, docs, size, similarity), "hidden_links")
     if not hidden.isEmpty():
-        links = joining_links(hidden, links, docs, nodes, size, similarity)
-    groups = connected_components(links)
+        groups = connected_components(links.unionByName(hidden))
 
     grouped = nodes.join(groups, "node", "left").select("node", "doc_id", own_group.alias("component"))
     names = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
