@@ -103,12 +103,29 @@ def test_shards_are_even_and_slots_gapless(spark):
     assert sorted((r.shard, r.slot) for r in rows) == [(s, k) for s in range(7) for k in range(sizes[s])]
 
 
-@pytest.mark.parametrize("hot", [0, 2000])
-def test_few_documents_move_to_one_more_shard(spark, hot):
+def test_full_shards_pass_documents_on_clockwise():
+    counts = {place: 40 if place == 9000 else 1 for place in range(0, sharding.PLACES, 61)}
+    nodes = sharding.node_places(5)
+    total = sum(counts.values())
+    room = {s: total // 5 + (s < total % 5) for s in range(5)}
+    expected = Counter()
+    for place, n in counts.items():
+        clockwise = [s for at, s in nodes if at >= place] + [s for at, s in nodes if at < place]
+        for _ in range(n):
+            shard = next(s for s in clockwise if room[s])
+            room[shard] -= 1
+            expected[place, shard] += 1
+    found = Counter()
+    for place, first, end, shard, _ in sharding.walk(counts, 5):
+        found[place, shard] += end - first
+    assert found == expected
+
+
+@pytest.mark.parametrize("hot, most", [(0, 0.15), (2000, 0.45)])
+def test_most_documents_stay_when_a_shard_is_added(spark, hot, most):
     docs = documents(spark, [f"text {i}" for i in range(4000)] + ["hot"] * hot)
     before, after = ({r.doc_id: r.shard for r in sharding.assign_shards(docs, n).collect()} for n in (16, 17))
-    moved = [i for i in before if before[i] != after[i]]
-    assert len(moved) == len(before) // 17 and {after[i] for i in moved} == {16}
+    assert 1 / 17 <= sum(before[i] != after[i] for i in before) / len(before) < most
 
 
 @pytest.mark.parametrize("n", [0, 1, 3])
