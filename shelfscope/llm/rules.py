@@ -28,6 +28,8 @@ REPEAT_WINDOW = 5
 
 # Documents the rules are tried on, about.
 SAMPLE_ROWS = 2000
+# Runs of each rule that are timed.
+TRIALS = 3
 
 SYMBOLS = "[#*$%&|<>]"
 
@@ -101,17 +103,30 @@ def rejected_by(rules: tuple[Rule, ...], found: Mapping[str, Column]) -> Column:
 
 
 def ordered_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = SAMPLE_ROWS) -> tuple[Rule, ...]:
-    """``rules`` by rejections per second on a sample of ``docs``, most first."""
+    """``rules`` by rejections per second on a sample of ``docs``, most first.
+
+    A rule's cost is the shortest of ``TRIALS`` runs beyond that of a run without any rule.
+    """
     n = docs.count()
     if not n:
         return rules
     sample = write_scratch(docs.select("text").sample(min(1.0, sample_rows / n), seed=0), "rule_sample")
     found = features(F.col("text"), words_between(F.col("text"), WHITE_SPACE))
+
+    def trial(rejects: Column) -> tuple[float, int]:
+        start = time.perf_counter()
+        rejected = sample.agg(F.count_if(rejects)).first()[0]
+        return time.perf_counter() - start, rejected
+
+    def least(rejects: Column) -> tuple[float, int]:
+        return min(trial(rejects) for _ in range(TRIALS))
+
+    least(rules[0].rejects(found))  # so that no rule pays for the start
+    idle, _ = least(F.length("text") < 0)
     worth = {}
     for rule in rules:
-        start = time.perf_counter()
-        rejected = sample.agg(F.count_if(rule.rejects(found))).first()[0]
-        worth[rule.name] = rejected / (time.perf_counter() - start)
+        seconds, rejected = least(rule.rejects(found))
+        worth[rule.name] = rejected / max(seconds - idle, idle / 100)
     return tuple(sorted(rules, key=lambda rule: -worth[rule.name]))
 
 
