@@ -155,6 +155,10 @@ def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield held
 
 
+def by_cell(rows: DataFrame) -> DataFrame:
+    return rows.repartition("region", "low", "high").sortWithinPartitions("region", "low", "high")
+
+
 class Cell:
     """Two blocks of a crowded region, or one with itself, in which links between groups are searched."""
 
@@ -163,7 +167,7 @@ class Cell:
         self.node, self.group, self.size, self.block = (rows[c].to_numpy() for c in ("node", "group", "n_shingles", "block"))
         self.group = self.group.copy()
         self.signatures = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(-1, HASHES)
-        self.sets = rows["found"].to_list()
+        self.sets = rows["found"].to_list() if "found" in rows else []
         self.low, self.high, self.turn = (rows[c].iat[0] for c in ("low", "high", "turn"))
 
     def rough_partners(self, i: int, among: np.ndarray) -> np.ndarray:
@@ -181,6 +185,20 @@ class Cell:
         kept = new & (count >= (self.percent / 100 - SIGNATURE_ERROR) * HASHES)
         return near[kept][np.argsort(-count[kept], kind="stable")]
 
+    def pairs(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Each node of the lower block and its rough partners in the higher one."""
+        right = np.flatnonzero(self.block == self.high)
+        for i in np.flatnonzero(self.block == self.low):
+            yield i, self.rough_partners(i, right[right > i] if self.low == self.high else right)
+
+    def with_partners(self) -> np.ndarray:
+        """Whether each node has a rough partner of another group."""
+        found = np.zeros(len(self.node), bool)
+        for i, partners in self.pairs():
+            found[partners] = True
+            found[i] |= len(partners) > 0
+        return found
+
     def are_similar(self, i: int, j: int) -> bool:
         x, y = self.sets[i], self.sets[j]
         shared = np.count_nonzero(y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x)
@@ -189,9 +207,8 @@ class Cell:
 
     def links(self) -> Iterator[tuple[int, int]]:
         """Links that connect groups; none between groups that those before connect already."""
-        right = np.flatnonzero(self.block == self.high)
-        for i in np.flatnonzero(self.block == self.low):
-            for j in self.rough_partners(i, right[right > i] if self.low == self.high else right):
+        for i, partners in self.pairs():
+            for j in partners:
                 if self.group[i] != self.group[j] and self.are_similar(i, j):
                     yield self.node[i], self.node[j]
                     self.group[self.group == self.group[j]] = self.group[i]
@@ -228,18 +245,23 @@ def crowded_links(nodes: DataFrame, docs: DataFrame, size: int, similarity: floa
     rows = rows.join(sizes, "region").withColumn("block", block)
     rows = rows.select("region", "turn", "node", "group", "block", F.explode(F.sequence(F.lit(0), meets - 1)).alias("other"))
     rows = rows.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
-    sets = shingle_sets(rows.select("node").distinct(), docs, nodes, size)
-    rows = rows.join(nodes.select("node", "n_shingles", "signature"), "node").join(sets, "node")
-    rows = rows.repartition("region", "low", "high").sortWithinPartitions("region", "low", "high")
+    rows = rows.join(nodes.select("node", "n_shingles", "signature"), "node")
     percent = round(100 * similarity)
 
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for cell in cells(batches):
+            yield cell[Cell(cell, percent).with_partners()]
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for cell in cells(batches):
             found = list(Cell(cell, percent).links())
             if found:
                 yield pd.DataFrame(found, columns=["a", "b"])
 
-    return rows.mapInPandas(compare, "a long, b long")
+    # Signatures first: few nodes have a partner at all, and only their full sets are needed.
+    rows = write_scratch(by_cell(rows).mapInPandas(search, rows.schema), "crowded_partners")
+    sets = shingle_sets(rows.select("node").distinct(), docs, nodes, size)
+    return by_cell(rows.join(sets, "node")).mapInPandas(compare, "a long, b long")
 
 
 def agreement(a: Column, b: Column) -> Column:
