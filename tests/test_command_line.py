@@ -61,7 +61,8 @@ def test_refresh_and_land_files(spark, small_dir, tmp_path):
         if text[0].rstrip("\r") == "asin,title,imgUrl,productURL,stars,reviews,price,listPrice,categoryName,isBestSeller,boughtInLastMonth":
             (folder / f"f{file_id}.csv").write_text("".join(t + "\n" for t in text), encoding="utf-8")
     run(build_parser().parse_args(["land-files", "--source", str(folder), "--raw", f"{root}/raw2", "--stage", f"{root}/stage2"]), spark)
-    landed = spark.read.parquet(f"{root}/raw2").count()
     from shelfscope.sources import landing
+    from shelfscope.sources.stores import read_raw_layer
 
+    landed = read_raw_layer(spark, f"{root}/raw2").count()
     assert landed == landing.parse_lines(spark.read.parquet(lines)).count()
