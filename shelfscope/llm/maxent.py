@@ -15,13 +15,15 @@ of training tokens.  A very frequent previous word is spread over several shards
 the word before it and, where that is very frequent too, by text; equal texts always
 get equal scores.
 
-Weights are found by iterative scaling: for one kind of feature after the other, each
-weight makes the expected number of right turns equal the number seen, held back by
-``PRIOR`` turns that go as expected.
+Weights are learned by gradient updates.  All shards run them side by side, one kind of
+feature after the other.  A step divides a weight's gradient by the upper bound of its
+curvature, so no step makes the training texts less probable.
 
 A text is lower-cased (A-Z), split at ``[\\x20\\x09-\\x0D]`` and closed by an end
 token.  A null text counts as empty: only the end token.  Words never seen in
-training share one unseen word's place in the leaf of their ending.
+training share one unseen word's place in the leaf of their ending.  Repeated rows each
+count in training and each get their score; without any training text every word is
+equally unseen, and an empty table to score gives no rows.
 """
 
 from __future__ import annotations
@@ -29,12 +31,13 @@ from __future__ import annotations
 import heapq
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,10 +54,13 @@ ENDINGS = 128  # leaves for the words that have none of their own
 FREQUENT_WORDS = 1 << 17
 
 SHARD_TOKENS = 1 << 17  # training tokens in a shard, on average
-PRIOR = (8.0, 16.0, 8.0)  # for the previous word, the one before it, and both
-ROOM = 2  # places for each turn taken in a context, so that few nodes share a weight
-GROUP = 1 << 19  # tokens looked up and sent together
-BATCH = 1 << 15  # tokens scored together
+TASK_SHARDS = 32  # neighbouring shards whose tokens travel together
+UPDATES = 3  # of each weight
+PRIOR = 0.3  # pull of each weight towards 0
+ROOM = 8  # places for each turn taken in a context, so that few nodes share a weight
+GROUP = 1 << 20  # tokens looked up and sent together
+NODE_HASHES = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)  # odd factors, so that each kind of context has collisions of its own
+LEAF_BITS = 18  # enough for all leaves and the start
 
 # Words a counting task holds before it passes them on.
 HELD_WORDS = 400_000
@@ -171,113 +177,111 @@ class Vocabulary(dict):
         return (mixed(last, mixed(skip) % by_skip.astype(np.uint64), salts % by_text) % np.uint64(self.n_shards)).astype(np.int64)
 
 
-def groups_of_tokens(texts: Iterator[str | None], vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]]:
-    """Leaves, text lengths, text hashes and words of the tokens, several short texts together."""
-    words: list[bytes] = []
-    lengths: list[int] = []
-    salts: list[int] = []
+class Group(NamedTuple):
+    """The tokens of several texts."""
 
-    def found() -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
-        return np.fromiter(map(vocabulary.__getitem__, words), np.int64, len(words)), np.array(lengths), np.array(salts), words
+    leaves: np.ndarray
+    lengths: np.ndarray  # of the texts
+    salts: np.ndarray  # a hash of each text
+    rare: list[np.ndarray]  # hashes of each text's words that have no leaf of their own
+
+
+def groups_of_tokens(texts: Iterable[str], vocabulary: Vocabulary) -> Iterator[Group]:
+    """The tokens of all ``texts``, about ``GROUP`` at a time."""
+    found: list[tuple[np.ndarray, int, int, np.ndarray]] = []
+    size = 0
+
+    def group() -> Group:
+        leaves, lengths, salts, rare = zip(*found)
+        return Group(np.concatenate(leaves), np.array(lengths), np.array(salts), list(rare))
 
     for text in texts:
-        own = tokens(text)
-        words += own
-        lengths.append(len(own))
-        salts.append(zlib.crc32((text or "").encode()))
-        if len(words) >= GROUP:
-            yield found()
-            words, lengths, salts = [], [], []
-    if words:
-        yield found()
-
-
-def packets(
-    vocabulary: Vocabulary, leaves: np.ndarray, lengths: np.ndarray, salts: np.ndarray, taught: np.ndarray
-) -> tuple[list[int], list[bytes]]:
-    """The tokens of each shard: leaf, previous leaf, the one before it, and the text's number, doubled, plus 1 if ``taught``."""
+        words = tokens(text)
+        leaves = np.fromiter(map(vocabulary.__getitem__, words), np.int32, len(words))
+        rare = [xxhash.xxh64_intdigest(words[i], 42) for i in np.flatnonzero(leaves >= vocabulary.n_frequent).tolist()]
+        found.append((leaves, len(words), zlib.crc32(text.encode()), np.array(rare, np.uint64).astype(np.int64)))
+        size += len(words)
+        if size >= GROUP:
+            yield group()
+            found, size = [], 0
+    if found:
+        yield group()
+
+
+def packets(vocabulary: Vocabulary, group: Group, places: np.ndarray, times: np.ndarray) -> tuple[list[int], list[bytes]]:
+    """The tokens for each task, sorted by shard.
+
+    A packet has, for each token, its leaf, the previous one, the one before that, its
+    text's number in ``places``, how many ``times`` the text is learned from, and the shard.
+    """
+    n, lengths = len(group.leaves), group.lengths
     texts = np.repeat(np.arange(len(lengths)), lengths)
-    places = np.arange(len(leaves)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    last, skip = np.full((2, len(leaves)), vocabulary.start)
-    last[1:] = np.where(places[1:] >= 1, leaves[:-1], vocabulary.start)
-    skip[2:] = np.where(places[2:] >= 2, leaves[:-2], vocabulary.start)
-    shards = vocabulary.shards(last, skip, salts[texts])
+    position = np.arange(n) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    last, skip = np.full((2, n), vocabulary.start, np.int32)
+    last[1:] = np.where(position[1:] >= 1, group.leaves[:-1], vocabulary.start)
+    skip[2:] = np.where(position[2:] >= 2, group.leaves[:-2], vocabulary.start)
+    shards = vocabulary.shards(last, skip, group.salts[texts])
     order = np.argsort(shards, kind="stable")
-    rows = np.stack([leaves, last, skip, (2 * np.arange(len(lengths)) + taught)[texts]]).astype("<i4")[:, order]
-    found, first = np.unique(shards[order], return_index=True)
-    # Bytes of equal weight stand together, which compresses well.
-    parts = [rows[:, a:b].reshape(-1, 1).view(np.uint8).T.tobytes() for a, b in zip(first, [*first[1:], len(leaves)])]
-    return found.tolist(), parts
+    shards, texts = shards[order], texts[order]
+    rows = np.stack([group.leaves[order], last[order], skip[order], places[texts], times[texts], shards % TASK_SHARDS]).astype("<i4")
+    tasks, first = np.unique(shards // TASK_SHARDS, return_index=True)
+    return tasks.tolist(), [packed(rows[:, a:b]) for a, b in zip(first, [*first[1:], n])]
+
+
+def packed(rows: np.ndarray) -> bytes:
+    """``rows`` with the last three as differences, which are mostly 0, and bytes of equal weight together."""
+    rows = np.concatenate([rows[:3], np.diff(rows[3:], axis=1, prepend=np.int32(0))]).astype("<i4")
+    return zstandard.compress(rows.reshape(-1, 1).view(np.uint8).T.tobytes(), 1)
 
 
 def unpacked(packet: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packet, np.uint8).reshape(4, -1).T).view("<i4").reshape(4, -1)
-
-
-class ContextWeights:
-    """The weights of one kind of context: each context seen in training has ``ROOM`` places for every turn taken in it."""
-
-    def __init__(self, keys: np.ndarray, lengths: np.ndarray):
-        self.keys, number = np.unique(keys, return_inverse=True)
-        self.sizes = np.append(ROOM * np.bincount(number, lengths, len(self.keys)), 0).astype(np.uint64)
-        self.first = np.cumsum(self.sizes) - self.sizes
-        self.weights = np.zeros(int(self.sizes.sum()) + 1, np.float32)  # the last place is that of contexts never seen
-
-    def places(self, keys: np.ndarray, lengths: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """The place of each turn at ``nodes``, of which each of ``keys`` has ``lengths``."""
-        number = np.searchsorted(self.keys, keys)
-        number[np.append(self.keys, -1)[number] != keys] = len(self.keys)
-        at = nodes * np.repeat(self.sizes[number], lengths)
-        at >>= np.uint64(32)
-        at += np.repeat(self.first[number], lengths)
-        return at.view(np.int64)
-
-    def learn(self, at: np.ndarray, right: np.ndarray, scores: np.ndarray, prior: float) -> None:
-        """Match the right turns expected by ``scores`` at each place with those seen."""
-        size = len(self.weights)
-        n, seen = np.bincount(at, minlength=size), np.bincount(at[right], minlength=size)
-        expected = np.bincount(at, 1 / (1 + np.exp(-scores)), size)
-        used = np.flatnonzero(n)
-        n, seen = n[used].astype(np.float32), seen[used].astype(np.float32)
-        chance = np.clip(expected[used].astype(np.float32) / n, 1e-6, 1 - 1e-6)
-        self.weights[used] = np.log((seen / chance + prior) / ((n - seen) / (1 - chance) + prior))
-
-
-class ShardWeights:
-    """The weights of one shard, learned from its training tokens."""
-
-    def __init__(self, tree: Tree, rows: np.ndarray):
-        self.tree, self.kinds = tree, []
-        rows = rows[:, np.lexsort((rows[2], rows[1]))]
-        lengths, turn = tree.turns(rows[0])
-        nodes, right = tree.nodes[turn], tree.right[turn]
-        del turn
-        scores, hashes = tree.bias[nodes], self.hashes(nodes)
-        for keys, prior in zip(self.contexts(rows), PRIOR):
-            kind = ContextWeights(keys, lengths)
-            at = kind.places(keys, lengths, hashes)
-            kind.learn(at, right, scores, prior)
-            scores += kind.weights[at]
-            self.kinds.append(kind)
-
-    @staticmethod
-    def contexts(rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        last, skip = rows[1:3].astype(np.int64)
-        return last, skip, last << 32 | skip
-
-    @staticmethod
-    def hashes(nodes: np.ndarray) -> np.ndarray:
-        return (nodes.astype(np.uint32) * np.uint32(0x9E3779B1)).astype(np.uint64)
-
-    def log_chances(self, rows: np.ndarray) -> np.ndarray:
-        """Base-10 logarithm of each token's chance to be its leaf."""
-        lengths, turn = self.tree.turns(rows[0])
-        nodes = self.tree.nodes[turn]
-        scores, hashes = self.tree.bias[nodes], self.hashes(nodes)
-        for keys, kind in zip(self.contexts(rows), self.kinds):
-            scores += kind.weights[kind.places(keys, lengths, hashes)]
-        chances = np.log1p(np.exp(np.where(self.tree.right[turn], -scores, scores)))
-        return np.add.reduceat(chances, np.cumsum(lengths) - lengths, dtype=np.float64) / -np.log(10)
+    planes = np.frombuffer(zstandard.decompress(packet), np.uint8).reshape(4, -1)
+    rows = np.ascontiguousarray(planes.T).view("<i4").reshape(6, -1)
+    np.cumsum(rows[3:], axis=1, out=rows[3:])
+    return rows
+
+
+def weight_places(contexts: np.ndarray, lengths: np.ndarray, learned: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Where the weight of each turn at ``nodes`` stands; each of ``contexts`` has ``lengths`` turns.
+
+    A context has ``ROOM`` places for every turn ``learned`` in it, to which nodes are
+    hashed.  Contexts never learned share the last place, whose weight stays 0.
+    """
+    found, number = np.unique(contexts, return_inverse=True)
+    sizes = ROOM * np.bincount(number, lengths * learned, len(found)).astype(np.uint64)
+    first = np.where(sizes > 0, np.cumsum(sizes) - sizes, sizes.sum())
+    at = nodes * np.repeat(sizes[number], lengths)
+    at >>= np.uint64(32)
+    at += np.repeat(first[number], lengths)
+    # Places that no turn has are left out, so that the weights take little memory.
+    taken = np.zeros(int(sizes.sum()) + 1, bool)
+    taken[at] = True
+    return (np.cumsum(taken, dtype=np.int32) - 1)[at].astype(np.int64)
+
+
+def log_chances(tree: Tree, leaves: np.ndarray, last: np.ndarray, skip: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Base-10 logarithm of each token's chance to be its leaf, by weights learned from the tokens that have ``times``."""
+    grams = (last.astype(np.int64) << LEAF_BITS | skip) << LEAF_BITS | leaves
+    grams, number = np.unique(grams, return_inverse=True)
+    times = np.bincount(number, times)
+    both = grams >> LEAF_BITS
+    lengths, turn = tree.turns(grams & ((1 << LEAF_BITS) - 1))
+    nodes, right = tree.nodes[turn], tree.right[turn]
+    scores, counts = tree.bias[nodes], np.repeat(times.astype(np.float32), lengths)
+    features = []
+    for factor, contexts in zip(NODE_HASHES, (both >> LEAF_BITS, both & ((1 << LEAF_BITS) - 1), both)):
+        hashes = nodes.astype(np.uint32) * np.uint32(factor)
+        at = weight_places(contexts, lengths, times > 0, hashes.astype(np.uint64))
+        curvature = np.bincount(at, counts) / 4 + PRIOR
+        features.append((at, curvature, np.zeros(len(curvature))))
+    for _ in range(UPDATES):
+        for at, curvature, weights in features:
+            errors = counts * (right - 1 / (1 + np.exp(-scores)))
+            step = (np.bincount(at, errors) - PRIOR * weights) / curvature
+            weights += step
+            scores += step.astype(np.float32)[at]
+    chances = np.log1p(np.exp(np.where(right, -scores, scores)))
+    return (np.add.reduceat(chances, np.cumsum(lengths) - lengths, dtype=np.float64) / -np.log(10))[number]
 
 
 class MaxentModel:
@@ -299,16 +303,16 @@ class MaxentModel:
         self.vocabulary = self.spark.sparkContext.broadcast(Vocabulary(words, counts, sizes, self.n_tokens))
 
     def lessons(self) -> DataFrame:
-        """The training tokens of each ``shard``."""
+        """The training tokens for each ``task``."""
         vocabulary = self.vocabulary
 
         def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
-                for leaves, lengths, salts, _ in groups_of_tokens(frame["text"], vocabulary.value):
-                    shards, parts = packets(vocabulary.value, leaves, lengths, salts, np.ones(len(lengths), bool))
-                    yield pd.DataFrame({"shard": shards, "packet": parts})
+                for group in groups_of_tokens(frame["text"], vocabulary.value):
+                    once = np.ones(len(group.lengths), int)
+                    yield pd.DataFrame(dict(zip(("task", "packet"), packets(vocabulary.value, group, 0 * once, once))))
 
-        return self.texts.mapInPandas(pack, "shard int, packet binary")
+        return self.texts.select(F.coalesce("text", F.lit("")).alias("text")).mapInPandas(pack, "task int, packet binary")
 
     def context_scores(self, asked: DataFrame) -> DataFrame:
         """``row`` and ``context``, the logarithm of the chance of its leaves, for the packets of ``asked``.
@@ -319,21 +323,27 @@ class MaxentModel:
 
         def learn_and_score(group: pd.DataFrame) -> pd.DataFrame:
             parts = [unpacked(p) for p in group["packet"]]
-            model = ShardWeights(vocabulary.value.tree, np.concatenate([rows[:, rows[3] % 2 == 1] for rows in parts], axis=1))
-            found = []
-            for first_row, rows in zip(group["first_row"], parts):
+            chances = [np.zeros(rows.shape[1]) for rows in parts]
+            bounds = np.array([np.searchsorted(rows[5], np.arange(TASK_SHARDS + 1)) for rows in parts])
+            for a, b in zip(bounds.T[:-1], bounds.T[1:]):
+                if (b > a).any():
+                    leaves, last, skip, _, times = np.concatenate([rows[:5, i:j] for rows, i, j in zip(parts, a, b)], axis=1)
+                    found = np.split(log_chances(vocabulary.value.tree, leaves, last, skip, times), np.cumsum(b - a)[:-1])
+                    for own, i, j, part in zip(chances, a, b, found):
+                        own[i:j] = part
+            sums = []
+            for first_row, rows, own in zip(group["first_row"], parts, chances):
                 if first_row >= 0:
-                    chances = np.concatenate([model.log_chances(rows[:, at : at + BATCH]) for at in range(0, rows.shape[1], BATCH)])
-                    texts, first = np.unique(rows[3] // 2, return_index=True)
-                    found.append((first_row, texts.astype("<i4").tobytes(), np.add.reduceat(chances, first).astype("<f4").tobytes()))
-            return pd.DataFrame(found, columns=["first_row", "texts", "sums"])
+                    texts, number = np.unique(rows[3], return_inverse=True)
+                    sums.append((first_row, texts.astype("<i4").tobytes(), np.bincount(number, own).astype("<f4").tobytes()))
+            return pd.DataFrame(sums, columns=["first_row", "texts", "sums"])
 
         def add_up(group: pd.DataFrame) -> pd.DataFrame:
-            texts = np.frombuffer(b"".join(group["texts"]), "<i4")
-            sums = np.bincount(texts, np.frombuffer(b"".join(group["sums"]), "<f4"))
-            return pd.DataFrame({"row": group["first_row"].iloc[0] + np.arange(len(sums)), "context": sums})
+            texts, number = np.unique(np.frombuffer(b"".join(group["texts"]), "<i4"), return_inverse=True)
+            sums = np.bincount(number, np.frombuffer(b"".join(group["sums"]), "<f4"))
+            return pd.DataFrame({"row": group["first_row"].iloc[0] + texts, "context": sums})
 
-        parts = asked.groupBy("shard").applyInPandas(learn_and_score, "first_row long, texts binary, sums binary")
+        parts = asked.groupBy("task").applyInPandas(learn_and_score, "first_row long, texts binary, sums binary")
         return parts.groupBy("first_row").applyInPandas(add_up, "row long, context double")
 
     def score(self, docs: DataFrame, taught: Column | None = None) -> DataFrame:
@@ -346,45 +356,50 @@ class MaxentModel:
         """
         vocabulary = self.vocabulary
 
-        @F.pandas_udf("n_tokens long, n_known long, counts double, sizes double, rare array<long>, shards array<int>, packets array<binary>")
+        @F.pandas_udf("back int, n_tokens long, n_known long, counts double, sizes double, rare array<long>, tasks array<int>, packets array<binary>")
         def look_up(series: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
             known = vocabulary.value
             for texts, learned in series:
-                parts, done = [], 0
-                for leaves, lengths, salts, words in groups_of_tokens(texts, known):
-                    frequent = leaves < known.n_frequent
-                    starts = np.cumsum(lengths) - lengths
-                    rare = [xxhash.xxh64_intdigest(words[i], 42) for i in np.flatnonzero(~frequent).tolist()]
-                    ends = np.cumsum(np.add.reduceat(~frequent, starts, dtype=np.int64))
-                    rare = np.array(rare, np.uint64).astype(np.int64)
-                    part = pd.DataFrame({
-                        "n_tokens": lengths,
+                # Equal texts are sent once, with the number of those to learn from.
+                copy_of, distinct = pd.factorize(texts)
+                places = np.unique(copy_of, return_index=True)[1]
+                times = np.bincount(copy_of, learned, len(distinct)).astype(int)
+                parts, sent, done = [], {}, 0
+                for group in groups_of_tokens(distinct, known):
+                    frequent = group.leaves < known.n_frequent
+                    starts = np.cumsum(group.lengths) - group.lengths
+                    counts = known.log_counts[group.leaves]
+                    parts.append(pd.DataFrame({
+                        "n_tokens": group.lengths,
                         "n_known": np.add.reduceat(frequent, starts, dtype=np.int64),
-                        "counts": np.add.reduceat(known.log_counts[leaves], starts),
-                        "sizes": np.add.reduceat(np.where(frequent, known.log_counts[leaves], known.log_sizes[leaves]), starts),
-                        "rare": [rare[i:j] for i, j in zip([0, *ends], ends)],
-                    })
-                    # The first row carries the tokens of all.
-                    sent = packets(known, leaves, lengths, salts, learned.to_numpy(bool)[done : done + len(lengths)])
-                    for name, values in zip(("shards", "packets"), sent):
-                        part[name] = pd.Series([values, *[None] * (len(part) - 1)], dtype=object)
-                    parts.append(part)
-                    done += len(lengths)
-                yield pd.concat(parts, ignore_index=True)
+                        "counts": np.add.reduceat(counts, starts),
+                        "sizes": np.add.reduceat(np.where(frequent, counts, known.log_sizes[group.leaves]), starts),
+                        "rare": group.rare,
+                    }))
+                    own = slice(done, done + len(starts))
+                    sent[places[done]] = packets(known, group, places[own] - places[done], times[own])
+                    done = own.stop
+                found = pd.concat(parts).iloc[copy_of].reset_index(drop=True)
+                found.insert(0, "back", np.arange(len(texts)) - places[copy_of])
+                # The first row of a group carries the tokens of all.
+                for i, name in enumerate(("tasks", "packets")):
+                    found[name] = pd.Series([sent[k][i] if k in sent else None for k in range(len(texts))], dtype=object)
+                yield found
 
         row = F.monotonically_increasing_id().alias("row")
-        scored = write_scratch(docs.select(row, "doc_id", look_up("text", F.lit(False) if taught is None else taught).alias("own")).select("row", "doc_id", "own.*"), "scored")
-        asked = scored.where(F.col("shards").isNotNull()).select(F.col("row").alias("first_row"), F.inline(F.arrays_zip("shards", "packets")))
-        asked = asked.select(F.col("shards").alias("shard"), "first_row", F.col("packets").alias("packet"))
+        own = look_up(F.coalesce("text", F.lit("")), F.lit(False) if taught is None else taught).alias("own")
+        scored = write_scratch(docs.select(row, "doc_id", own).select("row", "doc_id", "own.*"), "scored")
+        asked = scored.where(F.col("tasks").isNotNull()).select(F.col("row").alias("first_row"), F.inline(F.arrays_zip("tasks", "packets")))
+        asked = asked.select(F.col("tasks").alias("task"), "first_row", F.col("packets").alias("packet"))
         if taught is None:
-            asked = asked.unionByName(self.lessons().select("shard", F.lit(-1).cast("long").alias("first_row"), "packet"))
-        context = self.context_scores(asked)
+            asked = asked.unionByName(self.lessons().select("task", F.lit(-1).cast("long").alias("first_row"), "packet"))
+        context = self.context_scores(asked).withColumnRenamed("row", "first_copy")
         # The hash that Spark's xxhash64 gives a word is the one the workers computed.
         counts = self.counts.select(F.xxhash64("word").alias("word_hash"), "n")
         looked_up = scored.select("row", F.explode("rare").alias("word_hash")).join(counts, "word_hash")
         rare = looked_up.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1.0)).alias("rare_counts"), F.count("*").alias("rare_known"))
         total = F.col("counts") + F.coalesce("rare_counts", F.lit(0.0))
-        return scored.join(context, "row").join(rare, "row", "left").select(
+        return scored.join(context, F.col("row") - F.col("back") == F.col("first_copy")).join(rare, "row", "left").select(
             "doc_id",
             "n_tokens",
             (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
