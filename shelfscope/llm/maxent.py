@@ -17,7 +17,7 @@ get equal scores.
 
 Weights are learned by gradient updates.  All shards run them side by side, one kind of
 feature after the other.  A step divides a weight's gradient by the upper bound of its
-curvature, so no step makes the training texts less probable.
+curvature, so no step overshoots.
 
 A text is lower-cased (A-Z), split at ``[\\x20\\x09-\\x0D]`` and closed by an end
 token.  A null text counts as empty: only the end token.  Words never seen in
@@ -256,7 +256,10 @@ def weight_places(contexts: np.ndarray, lengths: np.ndarray, learned: np.ndarray
     # Places that no turn has are left out, so that the weights take little memory.
     taken = np.zeros(int(sizes.sum()) + 1, bool)
     taken[at] = True
-    return (np.cumsum(taken, dtype=np.int32) - 1)[at].astype(np.int64)
+    taken = np.flatnonzero(taken)
+    numbers = np.empty(int(sizes.sum()) + 1, np.int32)
+    numbers[taken] = np.arange(len(taken), dtype=np.int32)
+    return numbers[at].astype(np.int64)
 
 
 def log_chances(tree: Tree, leaves: np.ndarray, last: np.ndarray, skip: np.ndarray, times: np.ndarray) -> np.ndarray:
@@ -274,9 +277,14 @@ def log_chances(tree: Tree, leaves: np.ndarray, last: np.ndarray, skip: np.ndarr
         at = weight_places(contexts, lengths, times > 0, hashes.astype(np.uint64))
         curvature = np.bincount(at, counts) / 4 + PRIOR
         features.append((at, curvature, np.zeros(len(curvature))))
+    errors = np.empty_like(scores)
     for _ in range(UPDATES):
         for at, curvature, weights in features:
-            errors = counts * (right - 1 / (1 + np.exp(-scores)))
+            # counts * (right - 1 / (1 + exp(-scores))), without further arrays
+            np.exp(np.negative(scores, out=errors), out=errors)
+            errors += 1
+            np.subtract(right, np.reciprocal(errors, out=errors), out=errors)
+            errors *= counts
             step = (np.bincount(at, errors) - PRIOR * weights) / curvature
             weights += step
             scores += step.astype(np.float32)[at]
@@ -361,7 +369,8 @@ class MaxentModel:
             known = vocabulary.value
             for texts, learned in series:
                 # Equal texts are sent once, with the number of those to learn from.
-                copy_of, distinct = pd.factorize(texts)
+                distinct: dict[str, int] = {}
+                copy_of = np.array([distinct.setdefault(text, len(distinct)) for text in texts])
                 places = np.unique(copy_of, return_index=True)[1]
                 times = np.bincount(copy_of, learned, len(distinct)).astype(int)
                 parts, sent, done = [], {}, 0
