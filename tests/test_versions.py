@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfscope.session import run_dir
 from shelfscope.sources import stores, versions
@@ -69,3 +70,12 @@ def test_an_empty_snapshot_can_be_read(spark):
     write_raw_layer(raw_rows(spark, [1]), path, replace_all=True)
     write_raw_layer(raw_rows(spark, []), path, replace_all=True)
     assert files_in(spark, path) == []
+
+
+def test_a_csv_store_is_read_with_inferred_types(spark):
+    path = f"{run_dir(spark, 'test')}/categories"
+    rows = raw_rows(spark, range(3)).withColumn("category_slug", F.lit("C"))
+    stores.rebuild_store(rows, path, "csv", stores.CSV_WRITE_OPTIONS)
+    got = stores.read_csv_inferred(spark, path)
+    assert dict(got.dtypes)["reviews"] == "int"
+    assert sorted(r.asin for r in got.collect()) == ["B0", "B1", "B2"]
