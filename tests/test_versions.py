@@ -79,3 +79,11 @@ def test_a_csv_store_is_read_with_inferred_types(spark):
     got = stores.read_csv_inferred(spark, path)
     assert dict(got.dtypes)["reviews"] == "int"
     assert sorted(r.asin for r in got.collect()) == ["B0", "B1", "B2"]
+
+
+def test_an_inferred_read_sees_only_the_latest_rebuild(spark):
+    path = f"{run_dir(spark, 'test')}/categories"
+    for file_ids in (range(3), [7, 8]):
+        rows = raw_rows(spark, file_ids).withColumn("category_slug", F.lit("C"))
+        stores.rebuild_store(rows, path, "csv", stores.CSV_WRITE_OPTIONS)
+    assert sorted(r.asin for r in stores.read_csv_inferred(spark, path).collect()) == ["B7", "B8"]
