@@ -32,6 +32,14 @@ def _arrivals(data_dir: str, parts: int) -> tuple[str, list[str]]:
     return folder, names
 
 
+def _table_of_several_files(data_dir: str) -> str:
+    """A folder whose listings table is itself a folder of three files."""
+    files, _ = _arrivals(data_dir, 3)
+    folder = tempfile.mkdtemp(prefix="tables-")
+    os.symlink(files, os.path.join(folder, "listings.parquet"))
+    return folder
+
+
 def test_split_stream_equals_batch_split(spark, small_dir):
     got = spark_rows(SS.split_categories_stream(spark, small_dir))
     assert_same_rows(got, sql_rows(small_dir, SPLIT_ALL_SQL))
@@ -84,3 +92,8 @@ def test_split_stream_with_few_files_per_category(spark, small_dir):
     root = out[len("file:"):] if out.startswith("file:") else out
     for folder in glob.glob(os.path.join(root, "store", "_arrivals", "category_slug=*", "batch=*")):
         assert len(glob.glob(os.path.join(folder, "*.parquet"))) <= 2
+
+
+def test_split_stream_reads_a_table_of_several_files(spark, tiny_dir):
+    folder = _table_of_several_files(tiny_dir)
+    assert_same_rows(spark_rows(SS.split_categories_stream(spark, folder)), sql_rows(tiny_dir, SPLIT_ALL_SQL))
