@@ -205,11 +205,10 @@ def current_lists(spark: SparkSession, lists_path: str) -> DataFrame:
 def top_sellers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the snapshot's listing rows through the live lists; return the final lists."""
     from shelfscope.session import run_dir
-    from shelfscope.streaming.split import listing_stream
+    from shelfscope.streaming.split import table_stream
 
     out = run_dir(spark, "top_sellers_stream")
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/listings.parquet").schema
-    stream = listing_stream(spark, data_dir, schema, file_glob="listings.parquet")
+    stream = table_stream(spark, data_dir, "listings")
     cores = spark.sparkContext.defaultParallelism
     run_top_sellers_stream(stream, f"{out}/lists", f"{out}/checkpoint", state_partitions=cores)
     return current_lists(spark, f"{out}/lists")

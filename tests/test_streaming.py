@@ -97,3 +97,8 @@ def test_split_stream_with_few_files_per_category(spark, small_dir):
 def test_split_stream_reads_a_table_of_several_files(spark, tiny_dir):
     folder = _table_of_several_files(tiny_dir)
     assert_same_rows(spark_rows(SS.split_categories_stream(spark, folder)), sql_rows(tiny_dir, SPLIT_ALL_SQL))
+
+
+def test_top_sellers_stream_reads_a_table_of_several_files(spark, tiny_dir):
+    folder = _table_of_several_files(tiny_dir)
+    assert_same_rows(spark_rows(TS.top_sellers_stream(spark, folder)), sql_rows(tiny_dir, TOP_SELLERS_SQL))
