@@ -101,6 +101,13 @@ class FragmentCodec:
             found.append(ids)
         return b"".join(found)
 
+    def encode_whole(self, text: str | None) -> bytes:
+        """The same ids as :meth:`encode`, found in one call, which is faster where many words are rare."""
+        text = text or ""
+        if any(token in text for token in self.encoding.special_tokens_set):
+            return self.encode(text)
+        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+
     def decode(self, ids: bytes | None) -> str:
         token_bytes = self.token_bytes
         return b"".join([token_bytes[i] for i in np.frombuffer(ids or b"", "<u4").tolist()]).decode(errors="replace")

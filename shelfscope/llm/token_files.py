@@ -99,7 +99,7 @@ def write_token_files(docs: DataFrame, path: str, end_id: int, tokenizer: str |
         for batch in batches:
             for part, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 doc_ids.append(doc_id)
-                parts.append(own.encode(text) + end)
+                parts.append(own.encode_whole(text) + end)
                 held += len(parts[-1]) // 4
                 if held >= CHUNK_TOKENS:
                     yield closed()

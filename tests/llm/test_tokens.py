@@ -50,6 +50,7 @@ def test_any_mix_of_spaces_and_signs_equals_the_library(library):
     for _ in range(300):
         text = "".join(pick.choice(parts, 12))
         assert np.frombuffer(codec.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert codec.encode_whole(text) == codec.encode(text)
 
 
 def test_clashing_columns_are_replaced(spark):
