@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ SIGNATURE_ERROR = 0.16
 # Odd factors for both halves of a shingle's hash.
 MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 31, (2, HASHES), np.uint32) * np.uint32(2) + np.uint32(1)
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-CACHE_WORDS = 300_000
+CACHE_WORDS = 100_000
 
 
 class Shingler(dict):
@@ -96,20 +97,21 @@ def signature(shingles: np.ndarray) -> bytes:
 def signed(docs: DataFrame, size: int) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``text_hash``, ``n_shingles``, ``node`` (null without words) and ``signature``."""
 
-    @F.pandas_udf("n_shingles long, node long, signature binary")
-    def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("n_shingles long, node long, signature binary")
+    def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         shingler = Shingler(size)
         for texts in batches:
             rows = []
             for text in texts:
-                found = shingler.shingles(text)
+                found = shingler.shingles(text.as_py())
                 if len(found):
                     node = int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes()))))
                     rows.append((len(found), node, signature(found)))
                 else:
                     rows.append((0, None, None))
-            out = pd.DataFrame(rows, columns=["n_shingles", "node", "signature"])
-            yield out.astype({"n_shingles": "int64", "node": "Int64"})
+            types = {"n_shingles": pa.int64(), "node": pa.int64(), "signature": pa.binary()}
+            columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(types.values())]
+            yield pa.StructArray.from_arrays(columns, list(types))
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sign("text").alias("own")).select(
         "doc_id", "text_hash", "own.*"
@@ -289,11 +291,11 @@ def shingle_sets(wanted: DataFrame, docs: DataFrame, nodes: DataFrame, size: int
     wanted = nodes.join(wanted, "node").select("node", F.col("doc_id").alias("own_id"), F.col("text_hash").alias("own_text"))
     wanted = checked_broadcast(wanted)
 
-    @F.pandas_udf("array<long>")
-    def shingle_set(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<long>")
+    def shingle_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         shingler = Shingler(size)
         for texts in batches:
-            yield pd.Series([np.sort(shingler.shingles(t).view(np.int64)) for t in texts], dtype=object)
+            yield pa.array([np.sort(shingler.shingles(t.as_py()).view(np.int64)) for t in texts], pa.list_(pa.int64()))
 
     same = docs["doc_id"].eqNullSafe(wanted["own_id"]) & (F.xxhash64(docs["text"]) == wanted["own_text"])
     texts = docs.join(wanted, same).select("node", "text").dropDuplicates(["node"])
