@@ -253,13 +253,17 @@ def weight_places(contexts: np.ndarray, lengths: np.ndarray, learned: np.ndarray
     at = nodes * np.repeat(sizes[number], lengths)
     at >>= np.uint64(32)
     at += np.repeat(first[number], lengths)
-    # Places that no turn has are left out, so that the weights take little memory.
+    # Places that no turn has are left out, so that the weights take little memory: a place's
+    # number is how many taken ones come before it, in earlier bytes of eight and in its own.
     taken = np.zeros(int(sizes.sum()) + 1, bool)
     taken[at] = True
-    taken = np.flatnonzero(taken)
-    numbers = np.empty(int(sizes.sum()) + 1, np.int32)
-    numbers[taken] = np.arange(len(taken), dtype=np.int32)
-    return numbers[at].astype(np.int64)
+    taken = np.packbits(taken)
+    own = np.bitwise_count(taken)
+    before = np.cumsum(own, dtype=np.int64) - own
+    own = taken[at >> np.uint64(3)]
+    own >>= np.uint8(8) - (at & np.uint64(7)).astype(np.uint8)
+    at >>= np.uint64(3)
+    return before[at] + np.bitwise_count(own)
 
 
 def log_chances(tree: Tree, leaves: np.ndarray, last: np.ndarray, skip: np.ndarray, times: np.ndarray) -> np.ndarray:
@@ -270,6 +274,7 @@ def log_chances(tree: Tree, leaves: np.ndarray, last: np.ndarray, skip: np.ndarr
     both = grams >> LEAF_BITS
     lengths, turn = tree.turns(grams & ((1 << LEAF_BITS) - 1))
     nodes, right = tree.nodes[turn], tree.right[turn]
+    del turn
     scores, counts = tree.bias[nodes], np.repeat(times.astype(np.float32), lengths)
     features = []
     for factor, contexts in zip(NODE_HASHES, (both >> LEAF_BITS, both & ((1 << LEAF_BITS) - 1), both)):
@@ -330,12 +335,16 @@ class MaxentModel:
         vocabulary = self.vocabulary
 
         def learn_and_score(group: pd.DataFrame) -> pd.DataFrame:
-            parts = [unpacked(p) for p in group["packet"]]
+            parts, bounds = [], []
+            for packet in group["packet"]:
+                rows = unpacked(packet)
+                bounds.append(np.searchsorted(rows[5], np.arange(TASK_SHARDS + 1)))
+                parts.append(rows[:5].copy())  # the shards are not needed any more
             chances = [np.zeros(rows.shape[1]) for rows in parts]
-            bounds = np.array([np.searchsorted(rows[5], np.arange(TASK_SHARDS + 1)) for rows in parts])
+            bounds = np.array(bounds)
             for a, b in zip(bounds.T[:-1], bounds.T[1:]):
                 if (b > a).any():
-                    leaves, last, skip, _, times = np.concatenate([rows[:5, i:j] for rows, i, j in zip(parts, a, b)], axis=1)
+                    leaves, last, skip, _, times = np.concatenate([rows[:, i:j] for rows, i, j in zip(parts, a, b)], axis=1)
                     found = np.split(log_chances(vocabulary.value.tree, leaves, last, skip, times), np.cumsum(b - a)[:-1])
                     for own, i, j, part in zip(chances, a, b, found):
                         own[i:j] = part
