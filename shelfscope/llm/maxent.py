@@ -31,11 +31,12 @@ from __future__ import annotations
 import heapq
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,6 +56,7 @@ FREQUENT_WORDS = 1 << 17
 
 SHARD_TOKENS = 1 << 17  # training tokens in a shard, on average
 TASK_SHARDS = 32  # neighbouring shards whose tokens travel together
+UNPACKED_SHARDS = 8  # of these, as many as are unpacked at a time
 UPDATES = 3  # of each weight
 PRIOR = 0.3  # pull of each weight towards 0
 ROOM = 8  # places for each turn taken in a context, so that few nodes share a weight
@@ -234,7 +236,7 @@ def packed(rows: np.ndarray) -> bytes:
     return zstandard.compress(rows.reshape(-1, 1).view(np.uint8).T.tobytes(), 1)
 
 
-def unpacked(packet: bytes) -> np.ndarray:
+def unpacked(packet: bytes | pa.Buffer) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packet), np.uint8).reshape(4, -1)
     rows = np.ascontiguousarray(planes.T).view("<i4").reshape(6, -1)
     np.cumsum(rows[3:], axis=1, out=rows[3:])
@@ -250,7 +252,8 @@ def weight_places(contexts: np.ndarray, lengths: np.ndarray, learned: np.ndarray
     found, number = np.unique(contexts, return_inverse=True)
     sizes = ROOM * np.bincount(number, lengths * learned, len(found)).astype(np.uint64)
     first = np.where(sizes > 0, np.cumsum(sizes) - sizes, sizes.sum())
-    at = nodes * np.repeat(sizes[number], lengths)
+    at = np.repeat(sizes[number], lengths)
+    at *= nodes
     at >>= np.uint64(32)
     at += np.repeat(first[number], lengths)
     # Places that no turn has are left out, so that the weights take little memory: a place's
@@ -259,11 +262,13 @@ def weight_places(contexts: np.ndarray, lengths: np.ndarray, learned: np.ndarray
     taken[at] = True
     taken = np.packbits(taken)
     own = np.bitwise_count(taken)
-    before = np.cumsum(own, dtype=np.int64) - own
+    before = np.cumsum(own, dtype=np.uint32) - own
     own = taken[at >> np.uint64(3)]
     own >>= np.uint8(8) - (at & np.uint64(7)).astype(np.uint8)
     at >>= np.uint64(3)
-    return before[at] + np.bitwise_count(own)
+    places = before[at]
+    places += np.bitwise_count(own)
+    return places
 
 
 def log_chances(tree: Tree, leaves: np.ndarray, last: np.ndarray, skip: np.ndarray, times: np.ndarray) -> np.ndarray:
@@ -278,10 +283,10 @@ def log_chances(tree: Tree, leaves: np.ndarray, last: np.ndarray, skip: np.ndarr
     scores, counts = tree.bias[nodes], np.repeat(times.astype(np.float32), lengths)
     features = []
     for factor, contexts in zip(NODE_HASHES, (both >> LEAF_BITS, both & ((1 << LEAF_BITS) - 1), both)):
-        hashes = nodes.astype(np.uint32) * np.uint32(factor)
-        at = weight_places(contexts, lengths, times > 0, hashes.astype(np.uint64))
+        at = weight_places(contexts, lengths, times > 0, nodes.astype(np.uint32) * np.uint32(factor))
         curvature = np.bincount(at, counts) / 4 + PRIOR
         features.append((at, curvature, np.zeros(len(curvature))))
+    del nodes
     errors = np.empty_like(scores)
     for _ in range(UPDATES):
         for at, curvature, weights in features:
@@ -297,6 +302,34 @@ def log_chances(tree: Tree, leaves: np.ndarray, last: np.ndarray, skip: np.ndarr
     return (np.add.reduceat(chances, np.cumsum(lengths) - lengths, dtype=np.float64) / -np.log(10))[number]
 
 
+def text_scores(tree: Tree, packets: Sequence[bytes | pa.Buffer]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The texts of each packet and the logarithms of their chances in its shards, each of which learns on its own.
+
+    The packets hold millions of tokens, so they are unpacked anew for every few shards.
+    """
+    found: list[tuple[np.ndarray, np.ndarray]] = []
+    for start in range(0, TASK_SHARDS, UNPACKED_SHARDS):
+        shards = np.arange(start, start + UNPACKED_SHARDS + 1)
+        parts = []
+        for i, packet in enumerate(packets):
+            rows = unpacked(packet)
+            if start == 0:
+                texts = np.unique(rows[3])
+                found.append((texts, np.zeros(len(texts))))
+            bounds = np.searchsorted(rows[5], shards)
+            parts.append((*found[i], rows[:5, bounds[0] : bounds[-1]].copy(), bounds - bounds[0]))
+            del rows
+        for k in range(UNPACKED_SHARDS):
+            own = [rows[:, bounds[k] : bounds[k + 1]] for *_, rows, bounds in parts]
+            ends = np.cumsum([rows.shape[1] for rows in own])
+            if ends[-1]:
+                leaves, last, skip, _, times = np.concatenate(own, axis=1)
+                chances = np.split(log_chances(tree, leaves, last, skip, times), ends[:-1])
+                for (texts, sums, *_), rows, part in zip(parts, own, chances):
+                    np.add.at(sums, np.searchsorted(texts, rows[3]), part)
+    return found
+
+
 class MaxentModel:
     """The counted words, shared with the workers, and the texts that each shard learns from."""
 
@@ -334,33 +367,21 @@ class MaxentModel:
         """
         vocabulary = self.vocabulary
 
-        def learn_and_score(group: pd.DataFrame) -> pd.DataFrame:
-            parts, bounds = [], []
-            for packet in group["packet"]:
-                rows = unpacked(packet)
-                bounds.append(np.searchsorted(rows[5], np.arange(TASK_SHARDS + 1)))
-                parts.append(rows[:5].copy())  # the shards are not needed any more
-            chances = [np.zeros(rows.shape[1]) for rows in parts]
-            bounds = np.array(bounds)
-            for a, b in zip(bounds.T[:-1], bounds.T[1:]):
-                if (b > a).any():
-                    leaves, last, skip, _, times = np.concatenate([rows[:, i:j] for rows, i, j in zip(parts, a, b)], axis=1)
-                    found = np.split(log_chances(vocabulary.value.tree, leaves, last, skip, times), np.cumsum(b - a)[:-1])
-                    for own, i, j, part in zip(chances, a, b, found):
-                        own[i:j] = part
-            sums = []
-            for first_row, rows, own in zip(group["first_row"], parts, chances):
-                if first_row >= 0:
-                    texts, number = np.unique(rows[3], return_inverse=True)
-                    sums.append((first_row, texts.astype("<i4").tobytes(), np.bincount(number, own).astype("<f4").tobytes()))
-            return pd.DataFrame(sums, columns=["first_row", "texts", "sums"])
+        def learn_and_score(group: pa.Table) -> pa.Table:
+            found = text_scores(vocabulary.value.tree, [packet.as_buffer() for packet in group["packet"]])
+            sums = [(row, *own) for row, own in zip(group["first_row"].to_pylist(), found) if row >= 0]
+            return pa.table({
+                "first_row": pa.array([row for row, *_ in sums], pa.int64()),
+                "texts": pa.array([texts.astype("<i4").tobytes() for _, texts, _ in sums], pa.binary()),
+                "sums": pa.array([own.astype("<f4").tobytes() for *_, own in sums], pa.binary()),
+            })
 
         def add_up(group: pd.DataFrame) -> pd.DataFrame:
             texts, number = np.unique(np.frombuffer(b"".join(group["texts"]), "<i4"), return_inverse=True)
             sums = np.bincount(number, np.frombuffer(b"".join(group["sums"]), "<f4"))
             return pd.DataFrame({"row": group["first_row"].iloc[0] + texts, "context": sums})
 
-        parts = asked.groupBy("task").applyInPandas(learn_and_score, "first_row long, texts binary, sums binary")
+        parts = asked.groupBy("task").applyInArrow(learn_and_score, "first_row long, texts binary, sums binary")
         return parts.groupBy("first_row").applyInPandas(add_up, "row long, context double")
 
     def score(self, docs: DataFrame, taught: Column | None = None) -> DataFrame:

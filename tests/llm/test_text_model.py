@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -75,6 +76,23 @@ def test_repeated_texts_count_as_often_as_they_occur(vocabulary):
     assert each[: 2] == pytest.approx(once[: 2]) and each[3:6] == pytest.approx(once[2:])
 
 
+def test_a_task_scores_each_shard_on_its_own_and_unpacks_few_at_a_time(monkeypatch):
+    random = np.random.default_rng(5)
+    tokens = [np.concatenate([random.integers(0, 9, (5, 60_000)), np.sort(random.integers(0, maxent.TASK_SHARDS, (1, 60_000)))]) for _ in range(20)]
+    packets = [maxent.packed(rows.astype("<i4")) for rows in tokens]
+    # A stand-in for the model: a token's share of all the times its shard learns.
+    monkeypatch.setattr(maxent, "log_chances", lambda tree, leaves, last, skip, times: leaves / times.sum())
+    tracemalloc.start()
+    found = maxent.text_scores(None, packets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    learned = np.bincount(np.concatenate([rows[5] for rows in tokens]), np.concatenate([rows[4] for rows in tokens]))
+    for rows, (texts, sums) in zip(tokens, found, strict=True):
+        assert texts.tolist() == list(range(9))
+        assert sums == pytest.approx(np.bincount(rows[3], rows[0] / learned[rows[5]]))
+    assert peak < 20 * 60_000 * 20  # five numbers for each token
+
+
 def test_no_rows_to_score_and_repeated_rows(spark):
     model = maxent.MaxentModel(documents(spark, TAUGHT))
     assert model.score(documents(spark, [])).collect() == []
