@@ -312,20 +312,25 @@ def confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, si
     return with_both(pairs, sets, "found").where(similar).select("a", "b")
 
 
-def joining_links(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, similarity: float) -> DataFrame:
-    """Those of the ``pairs`` that are links and needed to connect the groups."""
+def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``groups`` (``node``, ``component``) after further ``links``.
+
+    A group enters as links to its smallest node, so few rounds are left to do.
+    """
+    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
+
+
+def linked_groups(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, similarity: float) -> DataFrame:
+    """The groups that those of the ``pairs`` form that are links: ``node``, ``component``."""
     best = pairs.groupBy("b").agg(F.max(F.struct("agreement", "a")).alias("best")).select(F.col("best.a").alias("a"), "b")
     best = write_scratch(best, "best")
-    links = write_scratch(confirmed(best, docs, nodes, size, similarity), "links")
-    groups = connected_components(links)
+    groups = connected_components(confirmed(best, docs, nodes, size, similarity))
     ends = pairs.select("a", "b")
     for end in ("a", "b"):
         ends = ends.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}")), end, "left")
     apart = F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
     rest = write_scratch(ends.where(apart).select("a", "b").join(best, ["a", "b"], "left_anti"), "rest")
-    if rest.isEmpty():
-        return links
-    return links.unionByName(write_scratch(confirmed(rest, docs, nodes, size, similarity), "links"))
+    return groups if rest.isEmpty() else joined(groups, confirmed(rest, docs, nodes, size, similarity))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -344,13 +349,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
     pairs = pairs.select("a", "b", agreement(F.col("signature_a"), F.col("signature_b")).alias("agreement"))
     pairs = write_scratch(pairs.where(F.col("agreement") >= similarity - SIGNATURE_ERROR), "pairs")
 
-    links = joining_links(pairs, docs, nodes, size, similarity)
-    groups = connected_components(links)
+    groups = linked_groups(pairs, docs, nodes, size, similarity)
     own_group = F.coalesce("component", "node")
     grouped = write_scratch(nodes.join(groups, "node", "left").withColumn("group", own_group), "grouped")
-    hidden = write_scratch(crowded_links(grouped, docs, size, similarity), "hidden_links")
-    if not hidden.isEmpty():
-        groups = connected_components(links.unionByName(hidden))
+    groups = joined(groups, crowded_links(grouped, docs, size, similarity))
 
     grouped = nodes.join(groups, "node", "left").select("node", "doc_id", own_group.alias("component"))
     names = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
