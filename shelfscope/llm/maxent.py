@@ -31,7 +31,7 @@ from __future__ import annotations
 import heapq
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -57,10 +57,13 @@ FREQUENT_WORDS = 1 << 17
 SHARD_TOKENS = 1 << 17  # training tokens in a shard, on average
 TASK_SHARDS = 32  # neighbouring shards whose tokens travel together
 UNPACKED_SHARDS = 8  # of these, as many as are unpacked at a time
+PARTS = TASK_SHARDS // UNPACKED_SHARDS  # of a packet
+SORTED = [1, 3, 4, 5]  # rows of a packet whose neighbouring values are alike
 UPDATES = 3  # of each weight
 PRIOR = 0.3  # pull of each weight towards 0
 ROOM = 8  # places for each turn taken in a context, so that few nodes share a weight
 GROUP = 1 << 20  # tokens looked up and sent together
+BLOCK_TURNS = 1 << 16  # worked on at a time, so that temporary arrays stay small
 NODE_HASHES = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)  # odd factors, so that each kind of context has collisions of its own
 LEAF_BITS = 18  # enough for all leaves and the start
 
@@ -175,8 +178,13 @@ class Vocabulary(dict):
 
     def shards(self, last: np.ndarray, skip: np.ndarray, salts: np.ndarray) -> np.ndarray:
         by_skip = self.spread[last]
-        by_text = np.minimum(by_skip, self.spread[skip])
-        return (mixed(last, mixed(skip) % by_skip.astype(np.uint64), salts % by_text) % np.uint64(self.n_shards)).astype(np.int64)
+        spread = np.flatnonzero(by_skip > 1)
+        by_skip, skip = by_skip[spread], skip[spread]
+        skips, texts = np.zeros((2, len(last)), np.int64)
+        skips[spread] = mixed(skip) % by_skip.astype(np.uint64)
+        texts[spread] = salts[spread] % np.minimum(by_skip, self.spread[skip])
+        # As small numbers as will do: they are sorted faster.
+        return (mixed(last, skips, texts) % np.uint64(self.n_shards)).astype(np.min_scalar_type(self.n_shards))
 
 
 class Group(NamedTuple):
@@ -223,7 +231,9 @@ def packets(vocabulary: Vocabulary, group: Group, places: np.ndarray, times: np.
     last[1:] = np.where(position[1:] >= 1, group.leaves[:-1], vocabulary.start)
     skip[2:] = np.where(position[2:] >= 2, group.leaves[:-2], vocabulary.start)
     shards = vocabulary.shards(last, skip, group.salts[texts])
-    order = np.argsort(shards, kind="stable")
+    # Equal previous words stand together, which takes less room; 16 bits are sorted fast and nearly tell them apart.
+    order = np.argsort(last.astype(np.uint16), kind="stable")
+    order = order[np.argsort(shards[order], kind="stable")]
     shards, texts = shards[order], texts[order]
     rows = np.stack([group.leaves[order], last[order], skip[order], places[texts], times[texts], shards % TASK_SHARDS]).astype("<i4")
     tasks, first = np.unique(shards // TASK_SHARDS, return_index=True)
@@ -231,75 +241,141 @@ def packets(vocabulary: Vocabulary, group: Group, places: np.ndarray, times: np.
 
 
 def packed(rows: np.ndarray) -> bytes:
-    """``rows`` with the last three as differences, which are mostly 0, and bytes of equal weight together."""
-    rows = np.concatenate([rows[:3], np.diff(rows[3:], axis=1, prepend=np.int32(0))]).astype("<i4")
-    return zstandard.compress(rows.reshape(-1, 1).view(np.uint8).T.tobytes(), 1)
+    """``rows`` in parts of ``UNPACKED_SHARDS`` shards, each compressed on its own, after the sizes of all parts.
+
+    The rows of ``SORTED`` go as differences, which are mostly small, and bytes of equal weight go together.
+    """
+    bounds = np.searchsorted(rows[5], np.arange(0, TASK_SHARDS + 1, UNPACKED_SHARDS))
+    parts = []
+    for own in np.split(rows, bounds[1:-1], axis=1):
+        own = own.astype("<i4")
+        own[SORTED] = np.diff(own[SORTED], axis=1, prepend=np.int32(0))
+        parts.append(zstandard.compress(own.reshape(-1, 1).view(np.uint8).T.tobytes(), 1) if own.size else b"")
+    return np.array([len(part) for part in parts], "<u4").tobytes() + b"".join(parts)
+
+
+def unpacked_parts(packet: bytes | pa.Buffer, parts: Iterable[int]) -> Iterator[np.ndarray]:
+    """The rows of some ``parts`` of a packet."""
+    data = memoryview(packet)
+    ends = np.cumsum([PARTS * 4, *np.frombuffer(data[: PARTS * 4], "<u4")])
+    for part in parts:
+        own = data[ends[part] : ends[part + 1]]
+        planes = np.frombuffer(zstandard.decompress(own) if len(own) else b"", np.uint8).reshape(4, -1)
+        rows = np.array(planes.T, order="C").view("<i4").reshape(6, -1)
+        rows[SORTED] = np.cumsum(rows[SORTED], axis=1, dtype=np.int32)
+        yield rows
 
 
 def unpacked(packet: bytes | pa.Buffer) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packet), np.uint8).reshape(4, -1)
-    rows = np.ascontiguousarray(planes.T).view("<i4").reshape(6, -1)
-    np.cumsum(rows[3:], axis=1, out=rows[3:])
-    return rows
+    return np.concatenate([*unpacked_parts(packet, range(PARTS))], axis=1)
+
+
+class Turns(NamedTuple):
+    """The turns on the way to some leaves, and blocks of them: the leaves of each, and their turns."""
+
+    lengths: np.ndarray  # how many turns lead to each leaf
+    nodes: np.ndarray
+    right: np.ndarray
+    blocks: list[tuple[slice, slice]]
+
 
+def turns_to(tree: Tree, leaves: np.ndarray, cut: int) -> Turns:
+    """The turns to ``leaves``; a block ends before leaf number ``cut``."""
+    lengths = tree.first[leaves + 1] - tree.first[leaves]
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    nodes, right = np.empty(ends[-1], np.uint32), np.empty(ends[-1], bool)
+    cuts = np.unique([*np.searchsorted(ends, np.arange(0, ends[-1], BLOCK_TURNS)), cut, len(leaves)])
+    blocks = [(slice(a, b), slice(ends[a], ends[b])) for a, b in zip(cuts, cuts[1:])]
+    for own, turns in blocks:
+        at = tree.turns(leaves[own])[1]
+        nodes[turns], right[turns] = tree.nodes[at], tree.right[at]
+    return Turns(lengths, nodes, right, blocks)
 
-def weight_places(contexts: np.ndarray, lengths: np.ndarray, learned: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """Where the weight of each turn at ``nodes`` stands; each of ``contexts`` has ``lengths`` turns.
+
+def weight_places(contexts: np.ndarray, turns: Turns, learned: np.ndarray, factor: int) -> np.ndarray:
+    """Where the weight of each turn stands; each of ``contexts`` has the turns to one leaf.
 
     A context has ``ROOM`` places for every turn ``learned`` in it, to which nodes are
-    hashed.  Contexts never learned share the last place, whose weight stays 0.
+    hashed by ``factor``.  Contexts never learned share the last place, whose weight stays 0.
     """
     found, number = np.unique(contexts, return_inverse=True)
-    sizes = ROOM * np.bincount(number, lengths * learned, len(found)).astype(np.uint64)
+    sizes = ROOM * np.bincount(number, turns.lengths * learned, len(found)).astype(np.uint64)
     first = np.where(sizes > 0, np.cumsum(sizes) - sizes, sizes.sum())
-    at = np.repeat(sizes[number], lengths)
-    at *= nodes
-    at >>= np.uint64(32)
-    at += np.repeat(first[number], lengths)
+    places = np.empty(len(turns.nodes), np.uint32)
+    taken = np.zeros(int(sizes.sum()) + 1, bool)
+    for own, block in turns.blocks:
+        lengths = turns.lengths[own]
+        at = np.repeat(sizes[number[own]], lengths)
+        at *= turns.nodes[block] * np.uint32(factor)
+        at >>= np.uint64(32)
+        at += np.repeat(first[number[own]], lengths)
+        taken[at] = True
+        places[block] = at
     # Places that no turn has are left out, so that the weights take little memory: a place's
     # number is how many taken ones come before it, in earlier bytes of eight and in its own.
-    taken = np.zeros(int(sizes.sum()) + 1, bool)
-    taken[at] = True
     taken = np.packbits(taken)
-    own = np.bitwise_count(taken)
-    before = np.cumsum(own, dtype=np.uint32) - own
-    own = taken[at >> np.uint64(3)]
-    own >>= np.uint8(8) - (at & np.uint64(7)).astype(np.uint8)
-    at >>= np.uint64(3)
-    places = before[at]
-    places += np.bitwise_count(own)
+    each = np.bitwise_count(taken)
+    before = np.cumsum(each, dtype=np.uint32) - each
+    for _, block in turns.blocks:
+        at = places[block]
+        byte = at >> np.uint32(3)
+        earlier = taken[byte] >> (np.uint8(8) - (at & np.uint32(7)).astype(np.uint8))
+        places[block] = before[byte] + np.bitwise_count(earlier)
     return places
 
 
+def sums_by_place(places: np.ndarray, size: int, blocks: list[slice], values: Callable[[slice], np.ndarray]) -> np.ndarray:
+    """For each of ``size`` places the sum of its turns' ``values``, which are computed block by block."""
+    sums = np.zeros(size)
+    for block in blocks:
+        np.add.at(sums, places[block].astype(np.intp), values(block).astype(float))
+    return sums
+
+
 def log_chances(tree: Tree, leaves: np.ndarray, last: np.ndarray, skip: np.ndarray, times: np.ndarray) -> np.ndarray:
     """Base-10 logarithm of each token's chance to be its leaf, by weights learned from the tokens that have ``times``."""
     grams = (last.astype(np.int64) << LEAF_BITS | skip) << LEAF_BITS | leaves
     grams, number = np.unique(grams, return_inverse=True)
     times = np.bincount(number, times)
-    both = grams >> LEAF_BITS
-    lengths, turn = tree.turns(grams & ((1 << LEAF_BITS) - 1))
-    nodes, right = tree.nodes[turn], tree.right[turn]
-    del turn
-    scores, counts = tree.bias[nodes], np.repeat(times.astype(np.float32), lengths)
+    # Those to learn from come first: the others change no weights.
+    order = np.argsort(times == 0, kind="stable")
+    grams, times = grams[order], times[order].astype(np.float32)
+    both, n_learned = grams >> LEAF_BITS, np.count_nonzero(times)
+    turns = turns_to(tree, grams & ((1 << LEAF_BITS) - 1), n_learned)
+    lengths, right, blocks = turns.lengths, turns.right, turns.blocks
+    lessons = [block for own, block in blocks if own.stop <= n_learned]
+    counts = np.repeat(times[:n_learned], lengths[:n_learned])
+    scores = tree.bias[turns.nodes]
+
+    def errors(block: slice) -> np.ndarray:
+        return counts[block] * (right[block] - 1 / (1 + np.exp(-scores[block])))
+
     features = []
     for factor, contexts in zip(NODE_HASHES, (both >> LEAF_BITS, both & ((1 << LEAF_BITS) - 1), both)):
-        at = weight_places(contexts, lengths, times > 0, nodes.astype(np.uint32) * np.uint32(factor))
-        curvature = np.bincount(at, counts) / 4 + PRIOR
-        features.append((at, curvature, np.zeros(len(curvature))))
-    del nodes
-    errors = np.empty_like(scores)
+        at = weight_places(contexts, turns, times > 0, factor)
+        size = int(at.max()) + 1
+        features.append((at, sums_by_place(at, size, lessons, counts.__getitem__).astype(np.float32), np.zeros(size)))
+    del turns
     for _ in range(UPDATES):
-        for at, curvature, weights in features:
-            # counts * (right - 1 / (1 + exp(-scores))), without further arrays
-            np.exp(np.negative(scores, out=errors), out=errors)
-            errors += 1
-            np.subtract(right, np.reciprocal(errors, out=errors), out=errors)
-            errors *= counts
-            step = (np.bincount(at, errors) - PRIOR * weights) / curvature
+        for at, seen, weights in features:
+            step = sums_by_place(at, len(weights), lessons, errors)
+            step -= PRIOR * weights
+            step /= seen.astype(float) / 4 + PRIOR
             weights += step
-            scores += step.astype(np.float32)[at]
-    chances = np.log1p(np.exp(np.where(right, -scores, scores)))
-    return (np.add.reduceat(chances, np.cumsum(lengths) - lengths, dtype=np.float64) / -np.log(10))[number]
+            step = step.astype(np.float32)
+            for _, block in blocks:
+                scores[block] += step.take(at[block].astype(np.intp), mode="clip")
+    found = np.empty(len(grams))
+    for own, block in blocks:
+        chances = np.log1p(np.exp(np.where(right[block], -scores[block], scores[block])))
+        found[order[own]] = np.add.reduceat(chances, np.cumsum(lengths[own]) - lengths[own], dtype=np.float64)
+    return (found / -np.log(10))[number]
+
+
+def sums_by_text(texts: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``texts`` and the sum of the ``values`` of each."""
+    distinct, number = np.unique(texts, return_inverse=True)
+    return distinct, np.bincount(number, values, len(distinct))
 
 
 def text_scores(tree: Tree, packets: Sequence[bytes | pa.Buffer]) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -307,27 +383,20 @@ def text_scores(tree: Tree, packets: Sequence[bytes | pa.Buffer]) -> list[tuple[
 
     The packets hold millions of tokens, so they are unpacked anew for every few shards.
     """
-    found: list[tuple[np.ndarray, np.ndarray]] = []
-    for start in range(0, TASK_SHARDS, UNPACKED_SHARDS):
-        shards = np.arange(start, start + UNPACKED_SHARDS + 1)
-        parts = []
-        for i, packet in enumerate(packets):
-            rows = unpacked(packet)
-            if start == 0:
-                texts = np.unique(rows[3])
-                found.append((texts, np.zeros(len(texts))))
-            bounds = np.searchsorted(rows[5], shards)
-            parts.append((*found[i], rows[:5, bounds[0] : bounds[-1]].copy(), bounds - bounds[0]))
-            del rows
+    found: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in packets]
+    for part in range(PARTS):
+        shards = np.arange(part * UNPACKED_SHARDS, (part + 1) * UNPACKED_SHARDS + 1)
+        unpacked_rows = [next(unpacked_parts(packet, [part])) for packet in packets]
+        bounds = [np.searchsorted(rows[5], shards) for rows in unpacked_rows]
         for k in range(UNPACKED_SHARDS):
-            own = [rows[:, bounds[k] : bounds[k + 1]] for *_, rows, bounds in parts]
+            own = [rows[:5, ends[k] : ends[k + 1]] for rows, ends in zip(unpacked_rows, bounds)]
             ends = np.cumsum([rows.shape[1] for rows in own])
             if ends[-1]:
                 leaves, last, skip, _, times = np.concatenate(own, axis=1)
                 chances = np.split(log_chances(tree, leaves, last, skip, times), ends[:-1])
-                for (texts, sums, *_), rows, part in zip(parts, own, chances):
-                    np.add.at(sums, np.searchsorted(texts, rows[3]), part)
-    return found
+                for sums, rows, each in zip(found, own, chances):
+                    sums.append(sums_by_text(rows[3], each))
+    return [sums_by_text(*map(np.concatenate, zip(*sums))) for sums in found]
 
 
 class MaxentModel:

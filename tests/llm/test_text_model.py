@@ -99,3 +99,24 @@ def test_no_rows_to_score_and_repeated_rows(spark):
     rows = {r.doc_id: r for r in model.score(documents(spark, [*ODD_TEXTS, *ODD_TEXTS])).collect()}
     n = len(ODD_TEXTS)
     assert len(rows) == 2 * n and all(rows[i][1:] == pytest.approx(rows[n + i][1:]) for i in range(n))
+
+
+def test_a_shard_is_learned_in_little_memory(vocabulary):
+    random = np.random.default_rng(6)
+    n, words = 200_000, vocabulary.n_frequent
+    last, skip = random.integers(0, 1 << maxent.LEAF_BITS, (2, n))
+    leaves = random.integers(0, words, n)
+    n_turns = np.diff(vocabulary.tree.first)[leaves].sum()
+    tracemalloc.start()
+    maxent.log_chances(vocabulary.tree, leaves, last, skip, np.ones(n, int))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80 * n_turns
+
+
+def test_packets_come_apart_by_shards():
+    random = np.random.default_rng(7)
+    rows = np.concatenate([random.integers(0, 99, (5, 500)), np.sort(random.integers(9, maxent.TASK_SHARDS, (1, 500)))]).astype("<i4")
+    parts = list(maxent.unpacked_parts(maxent.packed(rows), range(maxent.PARTS)))
+    assert np.array_equal(np.concatenate(parts, axis=1), rows)
+    assert all((part[5] // maxent.UNPACKED_SHARDS == i).all() for i, part in enumerate(parts))
