@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +36,13 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 WHITE_SPACE = b"\t\n\v\f\r "
 
-# Fragments a worker remembers, and the longest it remembers, in bytes.
-KNOWN_FRAGMENTS = 1 << 18
+# Fragments a worker remembers, about 10 MB, and the longest it remembers, in bytes.
+KNOWN_FRAGMENTS = 1 << 16
 KNOWN_BYTES = 32
 
+# Texts whose ids are held one by one before they are put together.
+HELD_TEXTS = 500
+
 
 def byte_of_character() -> dict[str, int]:
     """The byte each character of a byte-level vocabulary stands for.
@@ -122,10 +126,12 @@ def codec(path: str | None = None) -> FragmentCodec:
 def encoded(text: Column, path: str | None = None) -> Column:
     """The token ids of ``text`` as binary."""
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def encode(texts: pa.Array) -> pa.Array:
         own = codec(path)
-        return pd.Series([own.encode(t) for t in texts], dtype=object)
+        parts = [texts[start : start + HELD_TEXTS] for start in range(0, len(texts), HELD_TEXTS)]
+        found = [pa.array([own.encode(t.as_py()) for t in part], pa.binary()) for part in parts]
+        return pa.concat_arrays([pa.array([], pa.binary()), *found])
 
     return encode(text)
 

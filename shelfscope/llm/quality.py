@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,12 +134,13 @@ class QualityModel:
         # The model has a fixed size of 2 MB.
         shared = SparkSession.active().sparkContext.broadcast(self)
 
-        @F.pandas_udf("double")
-        def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        # One text at a time leaves Arrow's memory.
+        @F.arrow_udf("double")
+        def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             model, codes = shared.value, WordCodes()
             for texts in batches:
-                margins = np.array([model.margin(codes.features(t)) for t in texts], float)
-                yield pd.Series(probability(margins, model.curve))
+                margins = np.array([model.margin(codes.features(t.as_py())) for t in texts], float)
+                yield pa.array(probability(margins, model.curve))
 
         return scores(text)
 

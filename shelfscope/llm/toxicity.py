@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,11 +162,12 @@ class ToxicityModel:
     def chance(self, text: Column) -> Column:
         lexicon, curve, exceptions = self.lexicon, self.curve, self.exceptions
 
-        @F.pandas_udf("double")
-        def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        # One text at a time leaves Arrow's memory.
+        @F.arrow_udf("double")
+        def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             finder = automaton(lexicon, exceptions)
             for texts in batches:
-                yield pd.Series(probability(np.array([density(t, finder) for t in texts], float), curve))
+                yield pa.array(probability(np.array([density(t.as_py(), finder) for t in texts], float), curve))
 
         return scores(text)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -105,3 +106,14 @@ def test_uncovered_characters_cost_their_bytes():
     assert counter.count("a") == 1
     assert counter.count("é a") == 3 + 1
     assert counter.count(None) == counter.count(" \n") == 0
+
+
+def test_encoding_rare_words_takes_little_memory():
+    codec = bpe.codec()
+    codec.known.clear()
+    tracemalloc.start()
+    for start in range(0, 200_000, 1000):
+        codec.encode(" ".join(f"word{i}" for i in range(start, start + 1000)))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 16 << 20
