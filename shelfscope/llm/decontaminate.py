op4_decontamination: join hits to documents without moving the texts

Symptom: On 0.51 GB of input, 567 MB were written to shuffles and read again.
Evidence: The join of documents with their benchmark hits shuffled whole texts (563 of the 567 MB), only to count their words and hash them afterwards.
Fix: Word count and text hash are worked out before the join, so a text is shuffled only if the caller still uses it. The join that drops contaminated documents returns texts and stays as it was.
Effect: at 0.6 GB of input CPU 581 -> 536 s, shuffle 0.69 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 43 -> 33 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4494 -> 4092 s, shuffle 6.88 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 103 -> 102 s, peak JVM execution memory of a task 101 -> 76 MB; with hot keys, at 0.6 GB of input CPU 262 -> 251 s, shuffle 0.20 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -110,29 +110,32 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, span: int = SPAN) -> DataF
     return hits.select(*key, F.array_distinct(words).alias("hit_words"), F.array_distinct(F.flatten("ids")).alias("hit_items"))
 
 
-def same_document(docs: DataFrame, hits: DataFrame) -> Column:
-    return docs["doc_id"].eqNullSafe(hits["hit_doc_id"]) & (F.xxhash64(docs["text"]) == hits["hit_text"])
-
-
 def find_contamination(docs: DataFrame, items: DataFrame, span: int = SPAN) -> DataFrame:
     """``docs`` with ``n_words``, ``hit_words`` and ``hit_items``; the last two are empty without a hit.
 
-    Existing columns of these names are replaced.
+    Existing columns of these names are replaced.  What is needed of the text is
+    worked out before the join, so the text moves between machines only if the
+    caller goes on to use it.
     """
     hits = benchmark_hits(docs, items, span)
-    own = {
-        "n_words": F.size(words_between(docs["text"], SEPARATORS)).cast("long"),
-        "hit_words": F.coalesce(hits["hit_words"], F.array().cast("array<int>")),
-        "hit_items": F.coalesce(hits["hit_items"], F.array().cast(hits.schema["hit_items"].dataType)),
-    }
+    own = ["n_words", "hit_words", "hit_items"]
     kept = [docs[c] for c in docs.columns if c not in own]
-    return docs.join(hits, same_document(docs, hits), "left").select(*kept, *[c.alias(n) for n, c in own.items()])
+    n_words = F.size(words_between(docs["text"], SEPARATORS)).cast("long")
+    docs = docs.select(*kept, n_words.alias("n_words"), F.xxhash64(docs["text"]).alias("own_text_hash"))
+    same = docs["doc_id"].eqNullSafe(hits["hit_doc_id"]) & (docs["own_text_hash"] == hits["hit_text"])
+    return docs.join(hits, same, "left").select(
+        *kept,
+        docs["n_words"],
+        F.coalesce(hits["hit_words"], F.array().cast("array<int>")).alias("hit_words"),
+        F.coalesce(hits["hit_items"], F.array().cast(hits.schema["hit_items"].dataType)).alias("hit_items"),
+    )
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, span: int = SPAN) -> DataFrame:
     """The documents that share no span with a benchmark item, with their columns as they are."""
     hits = benchmark_hits(docs, items, span)
-    return docs.join(hits, same_document(docs, hits), "left_anti")
+    same = docs["doc_id"].eqNullSafe(hits["hit_doc_id"]) & (F.xxhash64(docs["text"]) == hits["hit_text"])
+    return docs.join(hits, same, "left_anti")
 
 
 def decontamination_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,24 @@ def test_contamination_equals_brute_force(spark, small_dir, source):
     assert kept.count() == sum(not r.hit_words for r in found)
 
 
+def test_texts_stay_where_they_are_unless_asked_for(spark, small_dir, capsys):
+    docs, items = read_table(spark, small_dir, "documents"), read_table(spark, small_dir, "benchmark")
+    decontaminate.find_contamination(docs, items).select("doc_id", "n_words", "hit_words", "hit_items").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert moved and not any(re.search(r"\btext#", columns) for columns in moved)
+
+
+def test_contamination_of_null_and_repeated_ids(spark):
+    passage = " ".join(f"w{i}" for i in range(12))
+    rows = [(None, passage), (None, "clean"), (1, passage), (1, passage), (1, "clean"), (2, None), (2, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontaminate.find_contamination(docs, spark.createDataFrame([(7, passage)], "item_id long, text string"))
+    expected = [(i, t, len((t or "").split()), *((12, [7]) if t == passage else (0, []))) for i, t in rows]
+    assert Counter(map(repr, expected)) == Counter(repr((r.doc_id, r.text, r.n_words, len(r.hit_words), r.hit_items)) for r in found.collect())
+
+
 def test_no_benchmark_means_no_hits(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.drop_contaminated(documents(spark, ODD_TEXTS), items).count() == len(ODD_TEXTS)
