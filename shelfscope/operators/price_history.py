price_periods: find price histories without joining captures to themselves

Symptom: On 0.08 GB of input, 241 MB were written to shuffles and 304 MB read.
Evidence: The plan read the snapshot four times and had 14 exchanges and three joins, because what neighbouring hours of a product say was joined back to its captures twice.
Fix: Captures are joined to runs of one price within each hour; then only the first and last run of an hour are compared over all hours of a product. The snapshot is read once, with three exchanges and no join, and a product with very many captures is still spread over tasks.
Effect: at 1 GB of input CPU 605 -> 255 s, shuffle 2.53 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.22 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 503 -> 168 MB; at 6 GB of input CPU 2198 -> 828 s, shuffle 15.48 -> 5.98 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 1.32 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 772 -> 369 MB; with hot keys, at 1 GB of input CPU 597 -> 330 s, shuffle 2.53 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.22 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 503 -> 168 MB.

@@ -6,45 +6,57 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def joined_runs(runs: DataFrame, group: str) -> DataFrame:
+    """``runs`` with neighbours of one price as one run, within each product and ``group``.
+
+    A run has ``valid_from``, ``valid_to`` (null if the next run isn't known yet) and
+    ``captures``; ``is_change`` tells that another price is known to come before it.
+    """
+    in_order = Window.partitionBy("asin", group).orderBy("valid_from")
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    price_before = F.lag("price").over(in_order)
+    starts = runs.select(
+        "*",
+        (F.col("is_change") | price_before.isNull() | (price_before != F.col("price"))).alias("starts"),
+        F.coalesce(F.lag("valid_to").over(in_order), "valid_from").alias("end_before"),
+        (F.sum("captures").over(in_order) - F.col("captures")).alias("n_before"),
+        F.sum("captures").over(whole_group).alias("n_all"),
+    ).where("starts")
+    return starts.select(
+        "asin",
+        "price",
+        "valid_from",
+        F.coalesce(F.lead("end_before").over(in_order), "valid_to").alias("valid_to"),
+        (F.coalesce(F.lead("n_before").over(in_order), "n_all") - F.col("n_before")).alias("captures"),
+        (F.col("n_before") > 0).alias("is_change"),
+    )
+
+
 def price_periods(listings: DataFrame, block: str = "hour") -> DataFrame:
     """Which price held from when to when: ``asin, price, valid_from, valid_to, captures``.
 
     A period is a longest run of a product's captures with the same price; it ends
     when the next one starts, and the last one is open.  Rows of one product and time
-    are one capture, at the lowest price.  Rows without an id or a positive price are
-    left out.
+    are one capture, at the lowest price.  Rows without an id, a time or a positive
+    price are left out.
 
-    Captures are compared within blocks of time, and the blocks of a product through
-    one summary row each, so a product with very many captures is no single task.
+    Captures are joined to runs within blocks of time first.  Only the first and the
+    last run of a block can go on in another one, so only they are compared over all
+    blocks of a product, and a product with very many captures is no single task.
     """
-    priced = listings.where(F.col("asin").isNotNull() & (F.col("price") > 0) & ~F.isnan("price"))
+    known = F.col("asin").isNotNull() & F.col("captured_at").isNotNull()
+    priced = listings.where(known & (F.col("price") > 0) & ~F.isnan("price"))
     captures = priced.groupBy("asin", "captured_at").agg(F.min("price").alias("price"))
-    captures = captures.withColumn("block", F.date_trunc(block, "captured_at"))
-    own = Window.partitionBy("asin", "block").orderBy("captured_at")
-    of_product = Window.partitionBy("asin").orderBy("block")
-
-    blocks = captures.groupBy("asin", "block").agg(F.count("*").alias("n"), F.max_by("price", "captured_at").alias("last_price"))
-    blocks = blocks.select(
-        "asin",
-        "block",
-        F.lag("last_price").over(of_product).alias("price_before"),
-        (F.sum("n").over(of_product) - F.col("n")).alias("n_before"),
-        F.sum("n").over(Window.partitionBy("asin")).alias("n_all"),
-    )
-    numbered = captures.select("*", F.row_number().over(own).alias("place"), F.lag("price").over(own).alias("own_before"))
-    before = F.coalesce("own_before", "price_before")
-    starts = numbered.join(blocks, ["asin", "block"]).where(before.isNull() | (before != F.col("price")))
-    starts = starts.select("asin", "block", "price", "n_all", F.struct("captured_at", (F.col("n_before") + F.col("place")).alias("number")).alias("start"))
-
-    # The next start is in the same block or the first one of the next block that has any.
-    first = starts.groupBy("asin", "block").agg(F.min("start").alias("first"))
-    following = first.select("asin", "block", F.lead("first").over(of_product).alias("following"))
-    next_start = F.coalesce(F.lead("start").over(Window.partitionBy("asin", "block").orderBy("start")), "following")
-    periods = starts.join(following, ["asin", "block"]).withColumn("next", next_start)
-    return periods.select(
+    captures = captures.select(
         "asin",
         "price",
-        F.col("start.captured_at").alias("valid_from"),
-        F.col("next.captured_at").alias("valid_to"),
-        (F.coalesce("next.number", F.col("n_all") + 1) - F.col("start.number")).alias("captures"),
+        F.col("captured_at").alias("valid_from"),
+        F.lit(None).cast("timestamp").alias("valid_to"),
+        F.lit(1).alias("captures"),
+        F.lit(False).alias("is_change"),
+        F.date_trunc(block, "captured_at").alias("block"),
     )
+    runs = joined_runs(captures, "block")
+    # A run between two changes of its block is a whole period and needs no neighbours.
+    whole = F.when(F.col("is_change") & F.col("valid_to").isNotNull(), F.col("valid_from"))
+    return joined_runs(runs.withColumn("whole", whole), "whole").drop("is_change")

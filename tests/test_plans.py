@@ -132,3 +132,11 @@ def test_split_write_scans_the_snapshot_once(spark, small_dir):
     tree = text.split("\n\n")[0]
     assert tree.count("Scan parquet") == 1
     assert "Exchange" in tree
+
+
+def test_price_periods_reads_the_snapshot_once_and_joins_nothing(spark, small_dir):
+    from shelfscope.operators.price_history import price_periods
+
+    tree = plan_text(price_periods(spark.read.parquet(f"{small_dir}/listings.parquet"))).split("\n\n")[0]
+    assert tree.count("Scan parquet") == 1 and "Join" not in tree
+    assert tree.count("Exchange") == 3
