duplicate_listings: count distinct rows without shuffling their texts

Symptom: On 0.08 GB of input, 239 MB were written to shuffles and read again.
Evidence: 209 of the 239 MB were whole rows, with titles and links, which were grouped to count the distinct ones.
Fix: Copies are counted by product, capture time and two unrelated built-in hashes of the other columns (96 bits). Different rows would count as copies only if one product had them at the same microsecond and both hashes agreed. Nulls, NaN and -0.0 compare as before.
Effect: at 1 GB of input CPU 245 -> 193 s, shuffle 2.39 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 570 -> 336 MB; at 6 GB of input CPU 970 -> 562 s, shuffle 14.43 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 4.63 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 772 -> 470 MB; with hot keys, at 1 GB of input CPU 273 -> 202 s, shuffle 2.40 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 570 -> 336 MB.

@@ -18,16 +18,22 @@ def duplicate_listings(df: DataFrame) -> DataFrame:
     """Product ids seen in two or more rows, with how many distinct rows they have.
 
     ``distinct_rows`` compares whole rows: nulls equal each other and NaN
-    equals NaN, as in Spark's grouping.  The distinct count is planned as a
-    two-phase aggregation keyed on (asin, row), so a hot id is spread out.
+    equals NaN, as in Spark's grouping.  Copies are counted by product, time and
+    two unrelated hashes of the rest first, so a hot id is spread out and no texts
+    are shuffled.  Different rows would count as copies only if one product had them
+    at the same microsecond and all 96 bits of the hashes agreed.
     """
-    row = F.struct(*[F.col(c) for c in RAW_COLUMNS])
+    rest = [c for c in RAW_COLUMNS if c not in ("asin", "captured_at")]
+    # The hash functions pass over nulls, so where they stand is hashed too.
+    values = [value for c in rest for value in (F.col(c).isNull(), F.col(c))]
     return (
         df.where(F.col("asin").isNotNull())
+        .groupBy("asin", "captured_at", F.xxhash64(*values).alias("long_hash"), F.hash(*values).alias("short_hash"))
+        .agg(F.count(F.lit(1)).alias("copies"))
         .groupBy("asin")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(row).alias("distinct_rows"),
+            F.sum("copies").alias("rows"),
+            F.count(F.lit(1)).alias("distinct_rows"),
             F.min("captured_at").alias("first_captured"),
             F.max("captured_at").alias("last_captured"),
         )

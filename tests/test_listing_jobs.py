@@ -11,7 +11,9 @@ import datetime as dt
 import pytest
 from checking import assert_same_rows, spark_rows, sql_rows
 
+from shelfscope.operators import snapshot
 from shelfscope.plans import listings as L
+from shelfscope.schema import LISTING_SCHEMA
 
 CASES = [
     (L.filter_category_job, L.FILTER_CATEGORY_SQL, None),
@@ -59,3 +61,22 @@ def test_latest_listings_keeps_one_latest_row_per_product(spark, odd_dir):
         asin, ts = row[0], row[-1]
         assert ts.replace(tzinfo=None) == latest[asin]
     assert len(whole) > 0
+
+
+def test_rows_that_are_almost_copies_are_told_apart(spark):
+    def count_of(*changes):
+        row = {"asin": "B1", "title": "ab", "imgUrl": "c", "productURL": None, "stars": 0.0, "reviews": 1, "price": float("nan"),
+               "listPrice": 1.0, "categoryName": "null", "isBestSeller": None, "boughtInLastMonth": 0, "captured_at": dt.datetime(2023, 10, 1)}
+        schema = LISTING_SCHEMA.simpleString()[7:-1] + ",captured_at:timestamp"
+        df = spark.createDataFrame([tuple((row | change).values()) for change in ({}, *changes)], schema)
+        return [(r.rows, r.distinct_rows) for r in snapshot.duplicate_listings(df).collect()]
+
+    assert count_of() == []
+    assert count_of({}, {"stars": -0.0}, {"asin": None}) == [(3, 1)]
+    different = [
+        {"title": "a", "imgUrl": "bc"}, {"title": "ab1:c", "imgUrl": None}, {"imgUrl": None, "productURL": "c"}, {"title": ""}, {"title": None},
+        {"title": "AB"}, {"title": "ab "}, {"price": None}, {"price": 1.0}, {"price": None, "listPrice": float("nan")}, {"listPrice": 1.0000000000000002},
+        {"categoryName": None}, {"isBestSeller": False}, {"boughtInLastMonth": None}, {"reviews": 0, "boughtInLastMonth": 1},
+        {"captured_at": dt.datetime(2023, 10, 1, microsecond=1)},
+    ]
+    assert count_of(*different, *different) == [(2 * len(different) + 1, len(different) + 1)]

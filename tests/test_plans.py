@@ -140,3 +140,11 @@ def test_price_periods_reads_the_snapshot_once_and_joins_nothing(spark, small_di
     tree = plan_text(price_periods(spark.read.parquet(f"{small_dir}/listings.parquet"))).split("\n\n")[0]
     assert tree.count("Scan parquet") == 1 and "Join" not in tree
     assert tree.count("Exchange") == 3
+
+
+def test_counting_copies_shuffles_no_texts(spark, small_dir):
+    from shelfscope.operators.snapshot import duplicate_listings
+
+    text = plan_text(duplicate_listings(spark.read.parquet(f"{small_dir}/listings.parquet")))
+    moved = [part.splitlines()[1] for part in text.split("\n\n") if ") Exchange" in part.split("\n")[0]]
+    assert len(moved) == 2 and not any("title" in columns or "Url" in columns for columns in moved)
